@@ -7,15 +7,21 @@ JVM can do (trimming, case, regex tokenising) stays in built-in expressions.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.columns import col
 
+# Ship these UDFs' code with each task, so executors run them without the
+# package being installed on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A word: a letter, then letters or combining marks, with apostrophes allowed
 # only between letters (don't, l'été).
 WORD_PATTERN = r"\p{L}[\p{L}\p{M}]*(?:['’]\p{L}[\p{L}\p{M}]*)*"
