@@ -1,0 +1,482 @@
+"""Reference SQL (DuckDB dialect) stating what the reports return.
+
+Each constant is an independent formulation of one report over the raw
+tables, registered as views under their table names. The test suite runs
+them in DuckDB and compares the results with the Spark jobs; they are not
+used by the jobs themselves.
+"""
+
+from __future__ import annotations
+
+# Exact money / count, rounded half away from zero to cents (DuckDB divides
+# decimals in floating point, so the division is done on integer cents).
+def _avg_cents(total: str, n: str) -> str:
+    c = f"CAST(({total}) * 100 AS HUGEINT)"
+    return (f"CAST(CAST(sign({c}) * ((2 * abs({c}) + ({n})) // (2 * ({n}))) AS DECIMAL(38,0))"
+            f" * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2))")
+
+
+# Sales rows: latest line delivery, completed receipts, product category and
+# the EUR rate of the latest rate date on or before the sale date.
+_SALES = """
+WITH lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY loaded_at DESC) AS rn
+    FROM receipt_lines) WHERE rn = 1),
+heads AS (
+  SELECT DISTINCT receipt_id, store_id, channel, member_id, currency, opened_at,
+         lower(trim(payment_method)) AS payment_method
+  FROM receipts WHERE status = 'completed'),
+rates AS (
+  SELECT rate_date, currency, eur_per_unit FROM (
+    SELECT *, row_number() OVER (PARTITION BY rate_date, currency ORDER BY published_at DESC) AS rn
+    FROM fx_rates) WHERE rn = 1),
+base AS (
+  SELECT l.receipt_id, l.line_no, CAST(h.opened_at AS DATE) AS sale_date, h.opened_at, h.store_id,
+         h.channel, h.member_id, l.product_id, p.category, l.quantity, l.is_return, l.promo_code,
+         h.currency, CAST(round(l.quantity * l.unit_price - l.discount_amount, 2) AS DECIMAL(18,2))
+           AS local_value,
+         l.unit_price, p.unit_cost, h.payment_method
+  FROM lines l JOIN heads h USING (receipt_id) LEFT JOIN products p USING (product_id)),
+sales AS (
+  SELECT b.*, CAST(round(b.local_value * r.eur_per_unit, 2) AS DECIMAL(18,2)) AS eur_value,
+         r.rate_date
+  FROM base b ASOF LEFT JOIN rates r ON b.currency = r.currency AND b.sale_date >= r.rate_date)
+"""
+
+SALES_FACT_EUR = _SALES + """
+SELECT receipt_id, line_no, sale_date, opened_at, store_id, channel, member_id, product_id,
+       category, quantity, is_return, promo_code, currency, local_value, eur_value
+FROM sales
+"""
+
+DAILY_STORE_KPIS = _SALES + """
+SELECT store_id, sale_date,
+       CAST(sum(eur_value) AS DECIMAL(20,2)) AS revenue_eur,
+       count(DISTINCT receipt_id) AS receipts,
+       count(DISTINCT member_id) AS members,
+       CAST(sum(quantity) AS DECIMAL(20,3)) AS units,
+       count(*) FILTER (WHERE is_return) AS return_lines,
+       """ + _avg_cents("sum(eur_value)", "count(DISTINCT receipt_id)") + """ AS avg_basket_eur
+FROM sales GROUP BY store_id, sale_date
+"""
+
+MONTHLY_CATEGORY_REVENUE = _SALES + """
+, m AS (
+  SELECT date_trunc('month', sale_date)::DATE AS month, category,
+         CAST(sum(eur_value) AS DECIMAL(20,2)) AS revenue_eur,
+         CAST(sum(quantity) AS DECIMAL(20,3)) AS units,
+         count(DISTINCT receipt_id) AS receipts
+  FROM sales GROUP BY ALL)
+SELECT *, CAST(revenue_eur AS DOUBLE)
+          / NULLIF(CAST(sum(revenue_eur) OVER (PARTITION BY month) AS DOUBLE), 0) AS share_of_month
+FROM m
+"""
+
+REVENUE_ROLLUP_REGION_STORE = _SALES + """
+SELECT CAST(year(sale_date) AS INTEGER) AS year, st.sales_region, s.store_id,
+       CAST(bit_count(GROUPING(year(sale_date), st.sales_region, s.store_id)) AS INTEGER) AS level,
+       CAST(sum(eur_value) AS DECIMAL(20,2)) AS revenue_eur,
+       count(DISTINCT receipt_id) AS receipts
+FROM sales s LEFT JOIN stores st USING (store_id)
+GROUP BY ROLLUP (year(sale_date), st.sales_region, s.store_id)
+"""
+
+CHANNEL_CATEGORY_CUBE = _SALES + """
+SELECT channel, category, payment_method,
+       CAST(GROUPING(channel, category, payment_method) AS INTEGER) AS grouping_mask,
+       CAST(sum(eur_value) AS DECIMAL(20,2)) AS revenue_eur, count(*) AS lines
+FROM sales GROUP BY CUBE (channel, category, payment_method)
+"""
+
+PAYMENT_MIX_PIVOT = """
+WITH r AS (
+  SELECT DISTINCT receipt_id, store_id, opened_at, lower(trim(payment_method)) AS m
+  FROM receipts WHERE status = 'completed')
+SELECT store_id, date_trunc('month', opened_at)::DATE AS month,
+       count(*) FILTER (WHERE m = 'card') AS card, count(*) FILTER (WHERE m = 'cash') AS cash,
+       count(*) FILTER (WHERE m = 'voucher') AS voucher,
+       count(*) FILTER (WHERE m = 'mobile') AS mobile,
+       count(*) FILTER (WHERE m IS NULL OR m NOT IN ('card', 'cash', 'voucher', 'mobile'))
+         AS unknown,
+       count(*) AS total
+FROM r GROUP BY ALL
+"""
+
+PLAN_VS_ACTUAL = _SALES + """
+, a AS (
+  SELECT store_id, date_trunc('month', sale_date)::DATE AS month, category,
+         CAST(sum(eur_value) AS DECIMAL(20,2)) AS actual_eur
+  FROM sales WHERE category IS NOT NULL GROUP BY ALL),
+t AS (SELECT DISTINCT store_id, month_start AS month, category, target_eur FROM store_targets)
+SELECT COALESCE(a.store_id, t.store_id) AS store_id, COALESCE(a.month, t.month) AS month,
+       COALESCE(a.category, t.category) AS category, t.target_eur,
+       CAST(COALESCE(a.actual_eur, 0) AS DECIMAL(20,2)) AS actual_eur,
+       CAST(COALESCE(a.actual_eur, 0) - t.target_eur AS DECIMAL(20,2)) AS variance_eur,
+       CAST(COALESCE(a.actual_eur, 0) AS DOUBLE) / NULLIF(CAST(t.target_eur AS DOUBLE), 0)
+         AS attainment
+FROM a FULL OUTER JOIN t ON a.store_id = t.store_id AND a.month = t.month
+                          AND a.category = t.category
+"""
+
+TOP_PRODUCTS_PER_STORE = _SALES + """
+, p AS (
+  SELECT store_id, product_id, CAST(sum(local_value) AS DECIMAL(20,2)) AS revenue_local,
+         CAST(sum(quantity) AS DECIMAL(20,3)) AS units
+  FROM sales WHERE product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY store_id
+                     ORDER BY revenue_local DESC, product_id) AS INTEGER) AS rank FROM p)
+SELECT store_id, rank, product_id, revenue_local, units FROM r WHERE rank <= 10
+"""
+
+GROSS_MARGIN_BY_CATEGORY = _SALES + """
+, g AS (
+  SELECT date_trunc('month', sale_date)::DATE AS month, currency, category,
+         CAST(sum(local_value) AS DECIMAL(20,2)) AS revenue,
+         CAST(COALESCE(sum(local_value) FILTER (WHERE unit_cost IS NOT NULL), 0)
+              AS DECIMAL(20,2)) AS costed_revenue,
+         CAST(COALESCE(round(sum(quantity * unit_cost) FILTER (WHERE unit_cost IS NOT NULL), 2), 0)
+              AS DECIMAL(20,2)) AS cogs
+  FROM sales GROUP BY ALL)
+SELECT *, CAST(costed_revenue - cogs AS DECIMAL(20,2)) AS margin,
+       CAST(costed_revenue - cogs AS DOUBLE) / NULLIF(CAST(costed_revenue AS DOUBLE), 0)
+         AS margin_rate
+FROM g
+"""
+
+RETURN_RATES = _SALES + """
+, q AS (
+  SELECT date_trunc('quarter', sale_date)::DATE AS quarter, category,
+         CAST(COALESCE(sum(quantity) FILTER (WHERE NOT is_return), 0) AS DECIMAL(20,3))
+           AS sold_units,
+         CAST(COALESCE(-sum(quantity) FILTER (WHERE is_return), 0) AS DECIMAL(20,3))
+           AS returned_units
+  FROM sales GROUP BY ALL)
+SELECT *, CAST(returned_units AS DOUBLE) / NULLIF(CAST(sold_units AS DOUBLE), 0) AS return_rate
+FROM q
+"""
+
+DAILY_REVENUE_FILLED = _SALES + """
+, d AS (SELECT store_id, sale_date AS day, CAST(sum(eur_value) AS DECIMAL(20,2)) AS rev
+        FROM sales GROUP BY ALL),
+span AS (SELECT store_id, min(day) AS a, max(day) AS b FROM d GROUP BY ALL),
+cal AS (SELECT store_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM span)
+SELECT c.store_id, c.day,
+       CASE WHEN d.day IS NULL THEN CAST(0 AS DECIMAL(20,2)) ELSE d.rev END AS revenue_eur,
+       d.day IS NOT NULL AS has_sales
+FROM cal c LEFT JOIN d USING (store_id, day)
+"""
+
+REVENUE_PERIOD_CHANGE = _SALES + """
+, m AS (SELECT store_id, date_trunc('month', sale_date)::DATE AS month,
+               CAST(sum(eur_value) AS DECIMAL(20,2)) AS revenue_eur FROM sales GROUP BY ALL)
+SELECT m.store_id, m.month, m.revenue_eur, p.revenue_eur AS prev_month_eur,
+       CAST(m.revenue_eur - p.revenue_eur AS DECIMAL(20,2)) AS mom_change,
+       CAST(m.revenue_eur - p.revenue_eur AS DOUBLE) / NULLIF(CAST(p.revenue_eur AS DOUBLE), 0)
+         AS mom_pct,
+       y.revenue_eur AS yoy_month_eur,
+       CAST(m.revenue_eur - y.revenue_eur AS DECIMAL(20,2)) AS yoy_change,
+       CAST(m.revenue_eur - y.revenue_eur AS DOUBLE) / NULLIF(CAST(y.revenue_eur AS DOUBLE), 0)
+         AS yoy_pct
+FROM m LEFT JOIN m p ON p.store_id = m.store_id AND p.month = m.month - INTERVAL 1 MONTH
+       LEFT JOIN m y ON y.store_id = m.store_id AND y.month = m.month - INTERVAL 12 MONTH
+"""
+
+BASKET_VALUE_HISTOGRAM = _SALES + """
+, r AS (SELECT receipt_id, sum(eur_value) AS v FROM sales GROUP BY ALL HAVING sum(eur_value) IS NOT NULL),
+b AS (SELECT CAST(CASE WHEN v < 0 THEN -1 WHEN v >= 200 THEN 20 ELSE floor(v / 10) END AS INTEGER)
+               AS bin FROM r),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(-1, 21))
+SELECT bins.bin,
+       CAST(CASE WHEN bins.bin BETWEEN 0 AND 19 THEN bins.bin * 10 END AS INTEGER) AS lo,
+       CAST(CASE WHEN bins.bin BETWEEN 0 AND 19 THEN bins.bin * 10 + 10 END AS INTEGER) AS hi,
+       count(b.bin) AS receipts
+FROM bins LEFT JOIN b USING (bin) GROUP BY ALL
+"""
+
+MEMBER_REVENUE_SHARE = _SALES + """
+, g AS (
+  SELECT store_id, date_trunc('month', sale_date)::DATE AS month_start,
+         CAST(COALESCE(sum(eur_value) FILTER (WHERE member_id IS NOT NULL), 0) AS DECIMAL(18,2))
+           AS member_eur,
+         CAST(COALESCE(sum(eur_value) FILTER (WHERE member_id IS NULL), 0) AS DECIMAL(18,2))
+           AS anonymous_eur,
+         count(DISTINCT receipt_id) FILTER (WHERE member_id IS NOT NULL) AS member_receipts,
+         count(DISTINCT receipt_id) FILTER (WHERE member_id IS NULL) AS anonymous_receipts
+  FROM sales GROUP BY ALL)
+SELECT store_id, month_start, member_eur, anonymous_eur,
+       CAST(member_eur AS DOUBLE) / NULLIF(CAST(member_eur + anonymous_eur AS DOUBLE), 0)
+         AS member_share,
+       member_receipts, anonymous_receipts
+FROM g
+"""
+
+NPS_BY_STORE_MONTH = """
+SELECT store_id, date_trunc('month', submitted_at)::DATE AS month_start, count(*) AS responses,
+       count(*) FILTER (WHERE score BETWEEN 9 AND 10) AS promoters,
+       count(*) FILTER (WHERE NOT (score BETWEEN 9 AND 10) AND NOT (score BETWEEN 0 AND 6))
+         AS passives,
+       count(*) FILTER (WHERE score BETWEEN 0 AND 6) AS detractors,
+       100.0 * (count(*) FILTER (WHERE score BETWEEN 9 AND 10)
+                - count(*) FILTER (WHERE score BETWEEN 0 AND 6)) / count(*) AS nps
+FROM feedback WHERE score IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL
+"""
+
+_CHANGES = """
+WITH ch AS (
+  SELECT DISTINCT ON (change_id) change_id, member_id, op, changed_at,
+         lower(trim(tier)) AS tier, email, home_store_id, marketing_opt_in
+  FROM member_updates WHERE member_id IN (SELECT member_id FROM members)),
+agg AS (
+  SELECT member_id,
+         arg_max(tier, (changed_at, change_id)) FILTER (WHERE op = 'update' AND tier IS NOT NULL) AS u_tier,
+         arg_max(email, (changed_at, change_id)) FILTER (WHERE op = 'update' AND email IS NOT NULL) AS u_email,
+         arg_max(home_store_id, (changed_at, change_id))
+           FILTER (WHERE op = 'update' AND home_store_id IS NOT NULL) AS u_home,
+         arg_max(marketing_opt_in, (changed_at, change_id))
+           FILTER (WHERE op = 'update' AND marketing_opt_in IS NOT NULL) AS u_opt,
+         bool_or(op = 'erase') AS erased, max(changed_at) AS last_at
+  FROM ch GROUP BY member_id),
+cur AS (
+  SELECT m.member_id,
+         CASE WHEN a.erased THEN NULL ELSE m.card_no END AS card_no,
+         CASE WHEN a.erased THEN NULL ELSE m.display_name END AS display_name,
+         CASE WHEN a.erased THEN NULL ELSE COALESCE(a.u_email, m.email) END AS email,
+         CASE WHEN a.erased THEN NULL ELSE m.birth_date END AS birth_date,
+         COALESCE(a.u_home, m.home_store_id) AS home_store_id, m.joined_at,
+         COALESCE(a.u_tier, m.tier) AS tier,
+         COALESCE(a.u_opt, m.marketing_opt_in) AS marketing_opt_in,
+         COALESCE(a.erased, false) AS erased,
+         COALESCE(a.last_at, m.joined_at) AS last_changed_at
+  FROM members m LEFT JOIN agg a USING (member_id))
+"""
+
+MEMBER_CURRENT_UPSERT = _CHANGES + "SELECT * FROM cur"
+
+MEMBER_LIFETIME_VALUE = _SALES + """
+, s AS (
+  SELECT member_id, min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date,
+         count(DISTINCT receipt_id) AS receipts, sum(eur_value) AS net
+  FROM sales WHERE member_id IS NOT NULL GROUP BY ALL)
+SELECT m.member_id, m.joined_at, s.first_sale_date, s.last_sale_date,
+       COALESCE(s.receipts, 0) AS receipts,
+       CAST(COALESCE(s.net, 0) AS DECIMAL(18,2)) AS net_eur,
+       CAST(CASE WHEN COALESCE(s.receipts, 0) > 0
+                 THEN """ + _avg_cents("COALESCE(s.net, 0)", "s.receipts") + """ END
+            AS DECIMAL(18,2)) AS avg_basket_eur,
+       CAST(s.last_sale_date - CAST(m.joined_at AS DATE) AS INTEGER) AS tenure_days
+FROM members m LEFT JOIN s USING (member_id)
+"""
+
+COHORT_RETENTION = _SALES + """
+, a AS (SELECT DISTINCT member_id, date_trunc('month', sale_date)::DATE AS month
+        FROM sales WHERE member_id IS NOT NULL),
+c AS (SELECT member_id, min(month) AS cohort_month FROM a GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL),
+last AS (SELECT max(month) AS lm FROM a),
+grid AS (
+  SELECT cohort_month, cohort_size,
+         CAST(unnest(range(0, datediff('month', cohort_month, lm) + 1)) AS INTEGER) AS months_since
+  FROM sizes, last),
+act AS (
+  SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+         count(*) AS n
+  FROM a JOIN c USING (member_id) GROUP BY ALL)
+SELECT g.cohort_month, g.months_since, g.cohort_size, COALESCE(act.n, 0) AS active_members,
+       CAST(COALESCE(act.n, 0) AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN act USING (cohort_month, months_since)
+"""
+
+PURCHASE_INTERVAL_STATS = _SALES + """
+, d AS (SELECT DISTINCT member_id, sale_date FROM sales WHERE member_id IS NOT NULL),
+g AS (SELECT member_id, sale_date,
+             sale_date - lag(sale_date) OVER (PARTITION BY member_id ORDER BY sale_date) AS gap
+      FROM d)
+SELECT member_id, count(*) AS shopping_days, count(gap) AS gaps,
+       avg(gap)::DOUBLE AS mean_gap_days, median(gap)::DOUBLE AS median_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days,
+       CAST(arg_max(gap, sale_date) AS INTEGER) AS last_gap_days
+FROM g GROUP BY member_id HAVING count(*) >= 2
+"""
+
+ACTIVE_MEMBERS_ROLLING = _SALES + """
+, d AS (SELECT DISTINCT member_id, sale_date FROM sales WHERE member_id IS NOT NULL),
+cal AS (SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE)
+               AS activity_date FROM d)
+SELECT activity_date,
+       count(DISTINCT member_id) FILTER (WHERE sale_date = activity_date) AS active_1d,
+       count(DISTINCT member_id) FILTER (WHERE sale_date > activity_date - 7) AS active_7d,
+       count(DISTINCT member_id) AS active_28d
+FROM cal LEFT JOIN d ON d.sale_date <= cal.activity_date AND d.sale_date > cal.activity_date - 28
+GROUP BY activity_date
+"""
+
+LAPSED_MEMBERS = _SALES + _CHANGES.replace("WITH ch AS", ", ch AS", 1) + """
+, last AS (SELECT member_id, max(sale_date) AS last_sale_date FROM sales
+           WHERE member_id IS NOT NULL AND sale_date < DATE '2026-01-01' GROUP BY ALL)
+SELECT l.member_id, l.last_sale_date,
+       CAST(DATE '2026-01-01' - l.last_sale_date AS INTEGER) AS days_since,
+       CASE WHEN DATE '2026-01-01' - l.last_sale_date <= 90 THEN 'active'
+            WHEN DATE '2026-01-01' - l.last_sale_date <= 180 THEN 'lapsing' ELSE 'lapsed' END
+         AS status,
+       (NOT c.erased AND c.email IS NOT NULL AND COALESCE(c.marketing_opt_in, false)) AS contactable
+FROM last l JOIN cur c USING (member_id)
+"""
+
+STOCK_OUT_WEEKS = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, product_id, snapshot_date
+                                 ORDER BY reported_at DESC) AS rn FROM stock_snapshots)
+  WHERE rn = 1),
+i AS (SELECT *, on_hand <= 0 AS out,
+             sum(CASE WHEN on_hand <= 0 THEN 0 ELSE 1 END) OVER (
+               PARTITION BY store_id, product_id ORDER BY snapshot_date) AS isl FROM v),
+runs AS (SELECT store_id, product_id, max(n) AS longest FROM (
+           SELECT store_id, product_id, isl, count(*) AS n FROM i WHERE out GROUP BY ALL)
+         GROUP BY ALL)
+SELECT store_id, product_id, count(*) AS counts, count(*) FILTER (WHERE out) AS out_counts,
+       CAST(count(*) FILTER (WHERE out) AS DOUBLE) / count(*) AS out_share,
+       CAST(COALESCE(max(runs.longest), 0) AS INTEGER) AS longest_run,
+       max(snapshot_date) FILTER (WHERE out) AS last_out_date
+FROM i LEFT JOIN runs USING (store_id, product_id) GROUP BY store_id, product_id
+"""
+
+MONTH_END_STOCK = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, product_id, snapshot_date
+                                 ORDER BY reported_at DESC) AS rn FROM stock_snapshots)
+  WHERE rn = 1)
+SELECT store_id, product_id, month, snapshot_date AS count_date, on_hand, on_order
+FROM (SELECT *, date_trunc('month', snapshot_date)::DATE AS month,
+             row_number() OVER (PARTITION BY store_id, product_id, date_trunc('month', snapshot_date)
+                                ORDER BY snapshot_date DESC) AS k FROM v)
+WHERE k = 1
+"""
+
+CONSTRAINT_VIOLATIONS = """
+SELECT 'receipts_unknown_store' AS rule, 'receipts' AS table_name,
+       (SELECT count(*) FROM receipts) AS checked_rows,
+       (SELECT count(*) FROM receipts WHERE store_id NOT IN (SELECT store_id FROM stores))
+         AS violating_rows
+UNION ALL SELECT 'lines_orphan_receipt', 'receipt_lines', (SELECT count(*) FROM receipt_lines),
+       (SELECT count(*) FROM receipt_lines WHERE receipt_id NOT IN (SELECT receipt_id FROM receipts))
+UNION ALL SELECT 'lines_null_product', 'receipt_lines', (SELECT count(*) FROM receipt_lines),
+       (SELECT count(*) FROM receipt_lines WHERE product_id IS NULL)
+UNION ALL SELECT 'lines_unknown_product', 'receipt_lines', (SELECT count(*) FROM receipt_lines),
+       (SELECT count(*) FROM receipt_lines WHERE product_id IS NOT NULL
+          AND product_id NOT IN (SELECT product_id FROM products))
+UNION ALL SELECT 'lines_zero_quantity', 'receipt_lines', (SELECT count(*) FROM receipt_lines),
+       (SELECT count(*) FROM receipt_lines WHERE quantity = 0)
+UNION ALL SELECT 'lines_return_sign', 'receipt_lines', (SELECT count(*) FROM receipt_lines),
+       (SELECT count(*) FROM receipt_lines
+         WHERE (is_return AND quantity > 0) OR (NOT is_return AND quantity < 0))
+UNION ALL SELECT 'updates_unknown_member', 'member_updates', (SELECT count(*) FROM member_updates),
+       (SELECT count(*) FROM member_updates WHERE member_id NOT IN (SELECT member_id FROM members))
+UNION ALL SELECT 'hits_clock_skew', 'site_hits', (SELECT count(*) FROM site_hits),
+       (SELECT count(*) FROM site_hits WHERE received_at < occurred_at)
+UNION ALL SELECT 'stock_negative', 'stock_snapshots', (SELECT count(*) FROM stock_snapshots),
+       (SELECT count(*) FROM stock_snapshots WHERE on_hand < 0)
+UNION ALL SELECT 'feedback_score_range', 'feedback', (SELECT count(*) FROM feedback),
+       (SELECT count(*) FROM feedback WHERE score IS NOT NULL AND score NOT BETWEEN 0 AND 10)
+"""
+
+IMPUTE_UNIT_COST = """
+WITH srt AS (SELECT category, list_sort(list(unit_cost)) AS v, count(*) AS n
+             FROM products WHERE unit_cost IS NOT NULL GROUP BY category),
+med AS (SELECT category,
+               CAST(round(CAST((v[(n + 1) // 2] + v[(n + 2) // 2]) * CAST(0.5 AS DECIMAL(2,1))
+                               AS DECIMAL(14,3)), 2) AS DECIMAL(12,2)) AS m FROM srt)
+SELECT p.product_id, p.category, CAST(COALESCE(p.unit_cost, med.m) AS DECIMAL(12,2)) AS unit_cost,
+       (p.unit_cost IS NULL AND med.m IS NOT NULL) AS imputed
+FROM products p LEFT JOIN med ON p.category IS NOT DISTINCT FROM med.category
+"""
+
+LOAD_RECEIPTS = """
+SELECT DISTINCT r.receipt_id, r.store_id, r.member_id, r.cashier_code, r.channel,
+       lower(trim(r.payment_method)) AS payment_method, r.currency, r.status, r.opened_at,
+       r.closed_at, r.loaded_at, CAST(r.opened_at AS DATE) AS sale_date
+FROM receipts r WHERE r.store_id IN (SELECT store_id FROM stores)
+"""
+
+LOAD_RECEIPT_LINES = """
+WITH l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY loaded_at DESC) AS rn
+    FROM receipt_lines) WHERE rn = 1)
+SELECT l.*, CAST(round(quantity * unit_price - discount_amount, 2) AS DECIMAL(18,2)) AS line_value,
+       CAST(scanned_at AS DATE) AS sale_date
+FROM l WHERE receipt_id IN (SELECT receipt_id FROM receipts)
+         AND product_id IN (SELECT product_id FROM products)
+"""
+
+LOAD_STOCK_SNAPSHOTS = """
+SELECT store_id, product_id, snapshot_date, on_hand, on_order, reported_at,
+       on_hand < 0 AS is_negative
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, product_id, snapshot_date
+                                   ORDER BY reported_at DESC) AS rn FROM stock_snapshots)
+WHERE rn = 1
+"""
+
+FX_RATES_DAILY = """
+WITH v AS (
+  SELECT rate_date, currency, eur_per_unit FROM (
+    SELECT *, row_number() OVER (PARTITION BY rate_date, currency ORDER BY published_at DESC) AS rn
+    FROM fx_rates) WHERE rn = 1),
+cal AS (
+  SELECT c.currency, CAST(d.d AS DATE) AS rate_day
+  FROM (SELECT DISTINCT currency FROM fx_rates) c,
+       (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS d) d)
+SELECT cal.rate_day, cal.currency, v.eur_per_unit, v.rate_date AS source_date
+FROM cal ASOF LEFT JOIN v ON cal.currency = v.currency AND cal.rate_day >= v.rate_date
+"""
+
+HOURLY_TRAFFIC_HEATMAP = """
+WITH r AS (SELECT DISTINCT receipt_id, store_id, opened_at FROM receipts WHERE status = 'completed'),
+span AS (SELECT store_id, min(CAST(opened_at AS DATE)) AS a, max(CAST(opened_at AS DATE)) AS b
+         FROM r GROUP BY ALL),
+days AS (SELECT store_id, CAST(isodow(d) AS INTEGER) AS weekday, count(*) AS weeks
+         FROM (SELECT store_id, unnest(generate_series(a, b, INTERVAL 1 DAY)) AS d FROM span)
+         GROUP BY ALL),
+c AS (SELECT store_id, CAST(isodow(opened_at) AS INTEGER) AS weekday,
+             CAST(hour(opened_at) AS INTEGER) AS hour, count(*) AS receipts FROM r GROUP BY ALL)
+SELECT c.store_id, c.weekday, c.hour, c.receipts, days.weeks,
+       CAST(c.receipts AS DOUBLE) / days.weeks AS avg_receipts
+FROM c JOIN days USING (store_id, weekday)
+"""
+
+# Report name -> reference SQL, for the reports stated here.
+REFERENCE_SQL: dict[str, str] = {
+    "sales_fact_eur": SALES_FACT_EUR,
+    "daily_store_kpis": DAILY_STORE_KPIS,
+    "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE,
+    "revenue_rollup_region_store": REVENUE_ROLLUP_REGION_STORE,
+    "channel_category_cube": CHANNEL_CATEGORY_CUBE,
+    "payment_mix_pivot": PAYMENT_MIX_PIVOT,
+    "plan_vs_actual": PLAN_VS_ACTUAL,
+    "top_products_per_store": TOP_PRODUCTS_PER_STORE,
+    "gross_margin_by_category": GROSS_MARGIN_BY_CATEGORY,
+    "return_rates": RETURN_RATES,
+    "daily_revenue_filled": DAILY_REVENUE_FILLED,
+    "revenue_period_change": REVENUE_PERIOD_CHANGE,
+    "basket_value_histogram": BASKET_VALUE_HISTOGRAM,
+    "member_revenue_share": MEMBER_REVENUE_SHARE,
+    "nps_by_store_month": NPS_BY_STORE_MONTH,
+    "member_current_upsert": MEMBER_CURRENT_UPSERT,
+    "member_lifetime_value": MEMBER_LIFETIME_VALUE,
+    "cohort_retention": COHORT_RETENTION,
+    "purchase_interval_stats": PURCHASE_INTERVAL_STATS,
+    "active_members_rolling": ACTIVE_MEMBERS_ROLLING,
+    "lapsed_members": LAPSED_MEMBERS,
+    "stock_out_weeks": STOCK_OUT_WEEKS,
+    "month_end_stock": MONTH_END_STOCK,
+    "constraint_violations": CONSTRAINT_VIOLATIONS,
+    "impute_unit_cost": IMPUTE_UNIT_COST,
+    "load_receipts": LOAD_RECEIPTS,
+    "load_receipt_lines": LOAD_RECEIPT_LINES,
+    "load_stock_snapshots": LOAD_STOCK_SNAPSHOTS,
+    "fx_rates_daily": FX_RATES_DAILY,
+    "hourly_traffic_heatmap": HOURLY_TRAFFIC_HEATMAP,
+}
