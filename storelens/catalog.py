@@ -9,7 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import basket, facts, members, quality, sales_reports as sales, stock, web
+from storelens.plans import (basket, facts, incremental, members, quality, sales_reports as sales,
+                             stock, web)
+from storelens.streaming import members as stream_members
+from storelens.streaming import receipts as stream_receipts
+from storelens.streaming import sales as stream_sales
+from storelens.streaming import web as stream_web
 from storelens.sources import fx, loaders
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -88,4 +93,11 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_pair_affinity": basket.product_pair_affinity,
     "category_frequent_itemsets": basket.category_frequent_itemsets,
     "comment_word_counts": basket.comment_word_counts,
+    "incremental_lines_merge": incremental.incremental_lines_merge,
+    "stream_receipt_ingest": stream_receipts.stream_receipt_ingest,
+    "stream_store_traffic_15min": stream_receipts.stream_store_traffic_15min,
+    "stream_web_sessions": stream_web.stream_web_sessions,
+    "stream_abandoned_checkout_alerts": stream_web.stream_abandoned_checkout_alerts,
+    "stream_member_updates_merge": stream_members.stream_member_updates_merge,
+    "stream_daily_category_sales": stream_sales.stream_daily_category_sales,
 }
