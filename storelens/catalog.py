@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import (basket, facts, incremental, members, quality, sales_reports as sales,
-                             stock, web)
+from storelens.plans import (basket, facts, incremental, members, models, quality,
+                             sales_reports as sales, stock, web)
 from storelens.streaming import members as stream_members
 from storelens.streaming import receipts as stream_receipts
 from storelens.streaming import sales as stream_sales
@@ -94,6 +94,11 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "category_frequent_itemsets": basket.category_frequent_itemsets,
     "comment_word_counts": basket.comment_word_counts,
     "incremental_lines_merge": incremental.incremental_lines_merge,
+    "customer_segments_kmeans": models.customer_segments_kmeans,
+    "comment_score_classifier": models.comment_score_classifier,
+    "member_churn_model": models.member_churn_model,
+    "product_recommendations": models.product_recommendations,
+    "weekly_demand_forecast": models.weekly_demand_forecast,
     "stream_receipt_ingest": stream_receipts.stream_receipt_ingest,
     "stream_store_traffic_15min": stream_receipts.stream_store_traffic_15min,
     "stream_web_sessions": stream_web.stream_web_sessions,
