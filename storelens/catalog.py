@@ -5,7 +5,9 @@ Used by the command line (``python -m storelens``) and the test suite.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,3 +108,18 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_member_updates_merge": stream_members.stream_member_updates_merge,
     "stream_daily_category_sales": stream_sales.stream_daily_category_sales,
 }
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB statements of the reports that have one: report name -> SQL text.
+
+    Each lives as ``<report>.sql`` beside the module that implements the
+    report. They read the raw tables as views named after the tables and
+    serve as independent checks of the Spark jobs; no job runs them.
+    """
+    out = {}
+    for name, fn in REPORTS.items():
+        path = Path(inspect.getfile(fn)).with_name(f"{name}.sql")
+        if path.exists():
+            out[name] = path.read_text(encoding="utf-8")
+    return out

@@ -2,8 +2,8 @@
 
 Features are built with DataFrame aggregations and windows over the sales
 fact, so they are computed where the data lies; the estimators are Spark
-ML's distributed ones (k-means, logistic regression, ALS, gradient-boosted
-trees), whose training passes run as Spark jobs over the partitioned
+ML's distributed ones (k-means, logistic regression, ALS, linear
+regression), whose training passes run as Spark jobs over the partitioned
 feature table. Every model scores its whole population and returns a
 DataFrame; nothing but fitted coefficients reaches the driver.
 
@@ -24,7 +24,7 @@ from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, StandardScaler, S
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -411,26 +411,33 @@ def demand_features(history: DataFrame) -> DataFrame:
         y.alias("label"))
 
 
-def _demand_pipeline(iterations: int) -> Pipeline:
+def _demand_pipeline() -> Pipeline:
+    # Linear model on one-hot category and store format plus the numeric
+    # features, fitted by the normal equations: one distributed pass over the
+    # feature table builds the small Gram matrix, however many rows there are.
+    numeric = [c for c in DEMAND_FEATURES if not c.endswith("_ix")]
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_ix", handleInvalid="keep"),
         StringIndexer(inputCol="format", outputCol="format_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=iterations, maxDepth=5,
-                     stepSize=0.1, maxBins=64, seed=SEED, checkpointInterval=10,
-                     cacheNodeIds=True)])
+        OneHotEncoder(inputCols=["category_ix", "format_ix"],
+                      outputCols=["category_oh", "format_oh"], handleInvalid="keep"),
+        VectorAssembler(inputCols=numeric + ["category_oh", "format_oh"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal",
+                         regParam=1e-4, elasticNetParam=0.0)])
 
 
 def demand_forecast_from(rows: DataFrame, stores: DataFrame, products: DataFrame,
-                         last_week: dt.date, iterations: int = 30) -> DataFrame:
-    """Gradient-boosted forecast of units 1 to 4 weeks after ``last_week`` per store and product.
+                         last_week: dt.date) -> DataFrame:
+    """Learned forecast of units 1 to 4 weeks after ``last_week`` per store and product.
 
     Trains on every week whose target lies within the history and predicts
-    from each pair's features at ``last_week``.
+    from each pair's features at ``last_week``. The model is linear in the
+    lags, moving means, promotion share, season and horizon, with a level per
+    category and store format; predictions below zero are cut to zero.
     """
     feats = demand_features(weekly_history(rows, stores, products, last_week)).persist()
     try:
-        model = _demand_pipeline(iterations).fit(feats.filter(F.col("label").isNotNull()))
+        model = _demand_pipeline().fit(feats.filter(F.col("label").isNotNull()))
         latest = feats.filter(F.col("week") == F.lit(last_week))
         pred = model.transform(latest)
         return pred.select(

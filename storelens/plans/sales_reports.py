@@ -450,7 +450,10 @@ def price_elasticity(spark: SparkSession, root: str, min_months: int = 6) -> Dat
         F.count(F.lit(1)).alias("months"),
         F.count_distinct("avg_price").alias("_prices"),
         F.try_divide(F.covar_samp(x, y), F.var_samp(x)).alias("elasticity"),
-        F.pow(F.corr(x, y), 2).alias("r2"))
+        # Pearson r through try_divide: a product whose monthly units never change has
+        # no defined correlation, and ANSI mode would raise inside corr().
+        F.pow(F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)), 2)
+        .alias("r2"))
     return fit.filter((F.col("months") >= min_months) & (F.col("_prices") >= 2)).select(
         "product_id", "currency", "months", "elasticity", "r2")
 
