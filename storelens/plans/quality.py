@@ -32,15 +32,32 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(c: Column, dtype: T.DataType) -> Column:
+    """A text form of a value that two values share exactly when they are equal."""
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # -0.0 equals 0.0, and NaN equals NaN, as in Spark's own distinct.
+        return F.when(c == 0, F.lit("0")).when(F.isnan(c), F.lit("NaN")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per top-level column: rows, nulls, distinct values, range, mean and spread.
 
-    All columns are profiled in a single aggregation pass over the table.
+    Two passes over the table. The first computes every count, range and
+    moment in one aggregation. The second unpivots the rows into (column,
+    value) pairs and counts distinct pairs per column: map-side partial
+    aggregation drops repeats before the shuffle, so its size is bounded by
+    the number of distinct values, and a hot value costs nothing extra.
+    (Several exact distinct counts in one aggregation would instead copy every
+    row once per column.)
     """
     aggs, specs = [F.count(F.lit(1)).alias("_rows")], []
+    pairs = []
     for i, field in enumerate(df.schema.fields):
         c, dt = F.col(f"`{field.name}`"), field.dataType
-        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
+        aggs.append(F.count(c).alias(f"_n{i}"))
         orderable = isinstance(dt, _ORDERABLE)
         numeric = isinstance(dt, _NUMERIC)
         if orderable:
@@ -49,17 +66,22 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
             aggs += [F.avg(c.cast("double")).alias(f"_m{i}"),
                      F.stddev_samp(c.cast("double")).alias(f"_s{i}")]
         specs.append(F.struct(
+            F.lit(i).alias("_i"),
             F.lit(field.name).alias("column_name"), F.lit(dt.simpleString()).alias("data_type"),
             (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
             (F.col(f"_lo{i}") if orderable else F.lit(None).cast("string")).alias("min_value"),
             (F.col(f"_hi{i}") if orderable else F.lit(None).cast("string")).alias("max_value"),
             (F.col(f"_m{i}") if numeric else F.lit(None).cast("double")).alias("mean"),
             (F.col(f"_s{i}") if numeric else F.lit(None).cast("double")).alias("stddev")))
-    one = df.agg(*aggs)
-    return one.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
-                      F.inline(F.array(*specs))).select(
-        "table_name", "column_name", "data_type", "rows", "nulls", "distinct_values",
+        pairs.append(F.struct(F.lit(i).alias("_i"), _distinct_key(c, dt).alias("_v")))
+    stats = df.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(F.array(*specs)))
+    distinct = (df.select(F.inline(F.array(*pairs))).filter(F.col("_v").isNotNull())
+                .distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values")))
+    # One row per column on both sides: the join is between two tiny tables.
+    out = stats.join(F.broadcast(distinct), "_i", "left")
+    return out.select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type", "rows", "nulls",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         "min_value", "max_value", "mean", "stddev")
 
 
