@@ -21,7 +21,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
 
     ``edges`` has one row per link (repeats allowed). Returns
     ``(left_labels, right_labels)`` with columns ``(left, label)`` and
-    ``(right, label)``; nodes without edges are not in the result.
+    ``(right, label)``; nodes without edges are not in the result. Each
+    round moves labels one hop, so ``max_rounds`` must exceed the longest
+    shortest path in any component; beyond it the function raises.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -37,6 +39,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         labels_r = new_r
         if changed == 0:
             break
+    else:
+        # Stopping early would leave components split; never return that.
+        raise RuntimeError(f"component labels still changing after {max_rounds} rounds")
     labels_l = e.join(labels_r, right).groupBy(left).agg(F.min("label").alias("label")) \
         .checkpoint()
     return labels_l, labels_r

@@ -350,9 +350,11 @@ def weekday_seasonality_index(spark: SparkSession, root: str) -> DataFrame:
     d = _daily_revenue(spark, root).withColumn("v", F.col("revenue_eur").cast("double"))
     per = d.groupBy("store_id", iso_weekday("day").alias("weekday")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("v").alias("avg_eur"),
-        F.sum("v").alias("_s"))
+        F.sum("v").alias("_s"), F.count("v").alias("_c"))
+    # The store's mean day from the per-weekday partial sums (seven rows per
+    # store); like the weekday means it skips days whose EUR value is unknown.
     w = Window.partitionBy("store_id")
-    store_mean = F.sum("_s").over(w) / F.sum("days").over(w)
+    store_mean = F.try_divide(F.sum("_s").over(w), F.sum("_c").over(w))
     return per.select("store_id", "weekday", "days", "avg_eur",
                       F.try_divide(F.col("avg_eur"), store_mean).alias("index"))
 
