@@ -18,6 +18,7 @@ from storelens.functions.columns import MONEY, month_start, months_between_start
 from storelens.functions.text import name_key
 from storelens.operators.dedupe import distinct_by
 from storelens.operators.stats import exact_quantiles
+from storelens.session import checkpoint_dir
 from storelens.plans.facts import receipt_totals, sales_rows
 from storelens.sources.loaders import strip_edges
 from storelens.sources.raw import Tables
@@ -192,6 +193,11 @@ def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 1,
         F.max("sale_date").alias("last_sale_date"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("eur_value"), F.lit(0)).cast(MONEY).alias("monetary_eur"))
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of), "last_sale_date").cast("int"))
+    # One row per member, read by the three cut-point subqueries and the final
+    # scoring: write it once to the shared checkpoint folder instead of
+    # recomputing the sales join four times.
+    checkpoint_dir(spark)
+    per = per.checkpoint()
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = {c: exact_quantiles(per, c, probs) for c in ["recency_days", "frequency", "monetary_eur"]}
 
