@@ -54,9 +54,11 @@ def product_pair_affinity(spark: SparkSession, root: str, min_together: int = 5,
         # pair, so their counts come straight from the baskets.
         singles = baskets.select(F.explode("items").alias("p")).groupBy("p") \
             .agg(F.count(F.lit(1)).alias("cnt"))
-        pairs = sets.filter(F.size("items") == 2).select(
-            F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-            F.col("freq").alias("together"))
+        # FP-growth lists an itemset's items by frequency; sort so that a < b.
+        pairs = sets.filter(F.size("items") == 2) \
+            .withColumn("items", F.array_sort("items")).select(
+                F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
+                F.col("freq").alias("together"))
         a = singles.select(F.col("p").alias("product_a"), F.col("cnt").alias("_na"))
         b = singles.select(F.col("p").alias("product_b"), F.col("cnt").alias("_nb"))
         j = pairs.join(a, "product_a").join(b, "product_b")
