@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import (basket, facts, incremental, members, models, quality,
-                             sales_reports as sales, stock, web)
+                             sales_reports as sales, stock, tills, web)
 from storelens.streaming import members as stream_members
 from storelens.streaming import receipts as stream_receipts
 from storelens.streaming import sales as stream_sales
@@ -107,6 +107,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_abandoned_checkout_alerts": stream_web.stream_abandoned_checkout_alerts,
     "stream_member_updates_merge": stream_members.stream_member_updates_merge,
     "stream_daily_category_sales": stream_sales.stream_daily_category_sales,
+    "cashier_void_rates": tills.cashier_void_rates,
 }
 
 
