@@ -83,13 +83,22 @@ def start_store_traffic(spark: SparkSession, source: str, out: str, checkpoint:
         late = F.col("loaded_at") > F.col("window_end") + F.expr(f"INTERVAL {late_hours} HOURS")
         b = b.persist()
         write_batch(b.filter(late), f"{out}/late", batch_id)
-        counted = b.filter(~late).drop("loaded_at")
+        # One file per window day: a batch that spans a long backlog would
+        # otherwise write a file per task into every day it touches.
+        counted = b.filter(~late).drop("loaded_at").repartition("window_day")
         write_batch(counted, f"{out}/receipts", batch_id, ["window_day"])
-        touched = counted.select("store_id", "window_start", "window_day").distinct()
-        days = [r[0] for r in touched.select("window_day").distinct().collect()]
-        stored = read_batches(spark, f"{out}/receipts", before=batch_id + 1)
-        stored = stored.filter(F.col("window_day").isin(days)).join(
-            touched, ["store_id", "window_start", "window_day"], "left_semi")
+        # The touched windows' receipts: this batch's, from memory, plus those
+        # of earlier batches, read back from the touched days only. A replayed
+        # batch ignores its own files from the failed attempt.
+        cols = ["receipt_id", "store_id", "member_id", "window_start", "window_end"]
+        stored = counted.select(*cols)
+        earlier = read_batches(spark, f"{out}/receipts", before=batch_id)
+        if earlier is not None:
+            touched = counted.select("store_id", "window_start", "window_day").distinct()
+            days = [r[0] for r in touched.select("window_day").distinct().collect()]
+            earlier = earlier.filter(F.col("window_day").isin(days)).join(
+                touched, ["store_id", "window_start", "window_day"], "left_semi")
+            stored = stored.unionByName(earlier.select(*cols))
         stored = stored.dropDuplicates(["receipt_id"])
         agg = stored.groupBy("store_id", "window_start", "window_end").agg(
             F.count(F.lit(1)).alias("receipts"), F.count_distinct("member_id").alias("members"))
