@@ -37,3 +37,23 @@ def test_profile_of_hand_built_table(spark):
     # 0.0 and -0.0 are one value; NaN is another.
     assert rows["x"].distinct_values == 2
     assert rows["k"].mean == pytest.approx(4 / 3)
+
+
+def test_receipt_audit_sample_is_reproducible_and_within_bounds(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    fraction = 0.05
+    a = quality.receipt_audit_sample(spark, root, fraction=fraction, seed=7).toPandas()
+    b = quality.receipt_audit_sample(spark, root, fraction=fraction, seed=7).toPandas()
+    other = quality.receipt_audit_sample(spark, root, fraction=fraction, seed=8).toPandas()
+    assert a.receipt_id.is_unique
+    assert sorted(a.receipt_id) == sorted(b.receipt_id)
+    assert sorted(a.receipt_id) != sorted(other.receipt_id)
+    completed = duckdb.connect().execute(
+        f"SELECT DISTINCT receipt_id, store_id FROM '{root}/receipts.parquet' "
+        f"WHERE status = 'completed' AND store_id IN (SELECT store_id FROM '{root}/stores.parquet')"
+    ).fetch_df()
+    assert set(a.receipt_id) <= set(completed.receipt_id)
+    sampled = a.groupby("store_id").size()
+    for store, n in completed.groupby("store_id").size().items():
+        k = int(sampled.get(store, 0))
+        assert abs(k - n * fraction) <= 4 * (n * fraction * (1 - fraction)) ** 0.5 + 1, store
