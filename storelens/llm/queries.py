@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import packing, token_files
+from storelens.llm import language, mixing, near_copies, packing, secrets, token_files
 from storelens.llm.common import documents, new_path
 
 
@@ -30,3 +30,37 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     files = token_files.write_token_files(documents(spark, root), new_path(spark, "tokens"),
                                           tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_digests(files)
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of each document."""
+    return mixing.mix(documents(spark, root)).drop("source")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where credentials stand in each document, and a fingerprint of the main kinds."""
+    found = secrets.scan(documents(spark, root), new_path(spark, "secret-ledger"))
+    main = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def told(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(told(main), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of the labelled ones."""
+    docs = documents(spark, root)
+    out = language.held_out(F.col("doc_id"), 4, 2)
+    found = language.identify(docs, language.learn(docs.filter(~out)))
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of copies and near copies that each document belongs to."""
+    return near_copies.near_copies(documents(spark, root))
