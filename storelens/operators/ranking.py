@@ -11,18 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import checkpoint_dir
 
-def global_rank(df: DataFrame, order_by: list[Column], order_cols: list[str],
-                running_sum: str | None = None, partitions: int | None = None) -> DataFrame:
+
+def global_rank(df: DataFrame, order_by: list[Column], running_sum: str | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Add ``_rank`` (1-based position under ``order_by``) and, optionally, ``_running``.
 
     ``_running`` is the inclusive running sum of ``running_sum`` in that order.
     ``order_by`` must be a total order (end it with a unique key) so that
-    ranges never split ties. ``order_cols`` names the columns it reads.
+    ranges never split ties. The dealt-out rows are saved once in the checkpoint
+    folder: a second run of the range partitioning could draw other borders.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    parted = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()) \
+        .checkpoint()
     w = Window.partitionBy("_part").orderBy(*order_by)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_lrank", F.row_number().over(w))

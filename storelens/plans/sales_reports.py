@@ -204,7 +204,6 @@ def abc_product_classes(spark: SparkSession, root: str,
            .withColumn("_v", F.coalesce(F.col("revenue_eur"), F.lit(0)).cast(MONEY_SUM)),
         order_by=[F.col("_nonpos").asc(), F.col("revenue_eur").desc_nulls_last(),
                   F.col("product_id").asc()],
-        order_cols=["_nonpos", "revenue_eur", "product_id"],
         running_sum="_v")
     total = per.agg(F.sum(F.when(F.col("revenue_eur") > 0, F.col("revenue_eur")))).scalar()
     share = ratio(F.col("_running") - F.col("_v"), total)

@@ -47,7 +47,7 @@ def test_global_rank_matches_a_sort_with_a_hot_value(spark):
     # A third of the rows share one value; the id makes the order total.
     vals = [7 if i % 3 == 0 else random.randint(0, 50) for i in range(600)]
     df = spark.createDataFrame(list(enumerate(vals)), "id int, v int")
-    out = global_rank(df, [F.col("v").desc(), F.col("id").asc()], ["v", "id"],
+    out = global_rank(df, [F.col("v").desc(), F.col("id").asc()],
                       running_sum="v", partitions=5).collect()
     expected = sorted(enumerate(vals), key=lambda p: (-p[1], p[0]))
     running = np.cumsum([v for _, v in expected])
