@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import language, mixing, near_copies, packing, secrets, token_files
+from storelens.llm import (language, mixing, near_copies, neighbours, packing, quality, repeats, search,
+                           secrets, token_files)
 from storelens.llm.common import documents, new_path
 
 
@@ -64,3 +65,29 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of copies and near copies that each document belongs to."""
     return near_copies.near_copies(documents(spark, root))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document is, learnt from four fifths of the labelled ones."""
+    out = language.held_out(F.col("doc_id"), 5, 0)
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~out).select("doc_id", F.col("quality").alias("label"))
+    return quality.score(documents(spark, root), labels) \
+        .select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier in the corpus."""
+    left = repeats.remove_repeats(documents(spark, root))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match every fiftieth one best by BM25."""
+    return search.search(documents(spark, root), F.col("doc_id") % 50 == 0)

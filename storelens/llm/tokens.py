@@ -8,6 +8,10 @@ from functools import lru_cache
 
 from storelens.llm.common import WordCache
 
+# Byte-level tokenizers write bytes that don't print as characters from 256 on.
+_PRINTED = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+_BYTES = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 # Where white space runs together, a tokenizer may join it into one token.
 _RUN = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -28,7 +32,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.first = WordCache(self.whole, 100_000)
-        self.later = WordCache(lambda w: self.whole(w if w[:1] == "\n" else f" {w}"))
+        self.later = WordCache(self.word)
+        # What stands before a word after a space; None if the tokenizer isn't byte-level.
+        (sample, _), *_ = self.pieces(" aé") or [("", None)]
+        self.lead = sample[:-3] if sample.endswith("a" + "é".encode().decode("latin-1").translate(_BYTES)) else None
+
+    def pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return split.pre_tokenize_str(normal.normalize_str(text) if normal else text) if split else []
+
+    def word(self, word: str) -> bytes:
+        """Ids of a word after a space. Lower-case letters are one piece: only the model is needed."""
+        if self.lead is not None and word.isascii() and word.isalpha() and word.islower():
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(self.lead + word)]).tobytes()
+        return self.whole(word if word[:1] == "\n" else f" {word}")
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
