@@ -55,8 +55,9 @@ def with_rates(sources: DataFrame, steps: int = 64) -> DataFrame:
 def _extra_copies(sizes: pd.DataFrame) -> pd.DataFrame:
     """How many documents of each size get one more copy than the whole part of the rate.
 
-    From the largest size down, what rounding leaves over goes to the next size,
-    so the source ends within about its smallest document of the target.
+    From the largest size down, what rounding leaves over goes to the next size. So the
+    source ends within about its smallest document of the target, unless one document is
+    longer than the others can balance.
     """
     sizes = sizes.sort_values("size", ascending=False)
     over, extra = 0.0, []
