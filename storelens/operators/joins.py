@@ -1,35 +1,19 @@
-"""Joins: size-checked broadcasts, star joins and as-of lookups by day."""
+"""Joins: star joins and as-of lookups by day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are shipped to every task; bigger ones are
-# joined by shuffle (sort-merge, with adaptive skew splitting of hot keys).
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the dimension has grown far beyond the limit.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]],
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Chain many-to-one lookups; facts without a match stay, with null attributes.
 
     Each dimension must be unique on its keys, so the fact keeps its row count.
     """
     out = fact
     for dim, keys in dims:
-        out = out.join(broadcast_if_small(dim, max_rows), keys, "left")
+        out = out.join(dim, keys, "left")
     return out
 
 
@@ -55,8 +39,7 @@ def day_intervals_to_days(df: DataFrame, by: list[str], start: str,
 
 def asof_by_day(left: DataFrame, left_date: str, daily: DataFrame,
                 opened: DataFrame, by: list[str], start: str,
-                values: list[str], day: str = "day",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                values: list[str], day: str = "day") -> DataFrame:
     """Attach to each left row the latest version with ``start`` on or before ``left_date``.
 
     ``daily`` and ``opened`` come from :func:`day_intervals_to_days`; their
@@ -71,8 +54,8 @@ def asof_by_day(left: DataFrame, left_date: str, daily: DataFrame,
                       *[F.col(v).alias(f"_o_{v}") for v in values])
     on_d = [F.col(b) == F.col(f"_dk_{b}") for b in by] + [F.col(left_date) == F.col("_d")]
     on_o = [F.col(b) == F.col(f"_ok_{b}") for b in by]
-    joined = (left.join(broadcast_if_small(d, max_rows), on_d, "left")
-                  .join(broadcast_if_small(o, max_rows), on_o, "left"))
+    joined = (left.join(d, on_d, "left")
+                  .join(o, on_o, "left"))
     use_open = F.col("_d_start").isNull() & (F.col(left_date) >= F.col("_o_start"))
     out = joined
     for v in values:

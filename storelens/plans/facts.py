@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import day_of, line_value, money
 from storelens.functions.text import code
 from storelens.operators.dedupe import distinct_by
-from storelens.operators.joins import broadcast_if_small
 from storelens.sources.fx import with_rate
 from storelens.sources.loaders import latest_lines
 from storelens.sources.raw import Tables
@@ -56,7 +55,7 @@ def sales_rows_from(lines: DataFrame, receipts: DataFrame, products: DataFrame |
         .withColumn("local_value", line_value())
     if products is not None:
         dim = products.select("product_id", "category", "unit_cost")
-        rows = rows.join(broadcast_if_small(dim), "product_id", "left")
+        rows = rows.join(dim, "product_id", "left")
     else:
         rows = rows.withColumn("category", F.lit(None).cast("string")) \
                    .withColumn("unit_cost", F.lit(None).cast("decimal(12,2)"))

@@ -5,8 +5,9 @@ order. Each day's deliveries are reduced to the latest version per
 (receipt_id, line_no) and written to the state folder's partition
 ``load_day=<day>`` with dynamic overwrite, so rerunning a day rewrites the
 same files. After the partitions of a run are written, a high-water mark
-file records the last processed day; a restarted job continues after it,
-and a job stopped mid-run redoes only days after the mark.
+file records the latest processed ``loaded_at``. A restarted job takes up
+every day with later deliveries, the mark's own day included: a day that
+came in parts is merged whole.
 
 The line table is the latest version per key over all processed days, split
 into good lines and the quarantine with the rules of the full load.
@@ -28,13 +29,13 @@ from storelens.streaming.common import job_folder, path_exists
 KEYS = ["receipt_id", "line_no"]
 
 
-def read_high_water_mark(spark: SparkSession, state: str) -> dt.date | None:
-    """The last fully processed load day, or None before the first run."""
+def read_high_water_mark(spark: SparkSession, state: str) -> dt.datetime | None:
+    """The latest processed ``loaded_at``, or None before the first run."""
     path = f"{state}/_hwm"
     if not path_exists_text(spark, path):
         return None
     text = spark.read.text(path).collect()
-    return dt.date.fromisoformat(json.loads(text[-1][0])["day"]) if text else None
+    return dt.datetime.fromisoformat(json.loads(text[-1][0])["loaded_at"]) if text else None
 
 
 def path_exists_text(spark: SparkSession, path: str) -> bool:
@@ -47,8 +48,8 @@ def path_exists_text(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _write_high_water_mark(spark: SparkSession, state: str, day: dt.date) -> None:
-    spark.createDataFrame([(json.dumps({"day": day.isoformat()}),)], "value string") \
+def _write_high_water_mark(spark: SparkSession, state: str, mark: dt.datetime) -> None:
+    spark.createDataFrame([(json.dumps({"loaded_at": mark.isoformat()}),)], "value string") \
         .coalesce(1).write.mode("overwrite").text(f"{state}/_hwm")
 
 
@@ -65,29 +66,30 @@ def merge_days(spark: SparkSession, feed: DataFrame, state: str,
 
 def run_incremental_merge(spark: SparkSession, feed: DataFrame, state: str,
                           days_per_run: int = 1, max_runs: int | None = None,
-                          until: dt.date | None = None) -> dt.date | None:
-    """Process pending load days after the high-water mark, ``days_per_run`` at a time.
+                          until: dt.date | None = None) -> dt.datetime | None:
+    """Process load days with deliveries after the high-water mark, ``days_per_run`` at a time.
 
     Merging several days in one run gives the same table as merging them one
     by one, because a later ``loaded_at`` always replaces an earlier one.
     Returns the new high-water mark.
     """
     hwm = read_high_water_mark(spark, state)
-    pending = feed.select(F.to_date("loaded_at").alias("d")).distinct()
+    pending = feed.groupBy(F.to_date("loaded_at").alias("d")).agg(F.max("loaded_at").alias("last"))
     if hwm is not None:
-        pending = pending.filter(F.col("d") > F.lit(hwm))
+        pending = pending.filter(F.col("last") > F.lit(hwm.isoformat()).cast("timestamp_ntz"))
     if until is not None:
         pending = pending.filter(F.col("d") <= F.lit(until))
     # One row per calendar day: the schedule, not the data.
-    days = sorted(r[0] for r in pending.collect())
+    last = dict(tuple(r) for r in pending.collect())
+    days = sorted(last)
     runs = 0
     for i in range(0, len(days), days_per_run):
         if max_runs is not None and runs >= max_runs:
             break
         chunk = days[i:i + days_per_run]
         merge_days(spark, feed, state, chunk)
-        _write_high_water_mark(spark, state, chunk[-1])
-        hwm = chunk[-1]
+        hwm = max([last[d] for d in chunk] + ([hwm] if hwm else []))
+        _write_high_water_mark(spark, state, hwm)
         runs += 1
     return hwm
 
@@ -98,7 +100,7 @@ def line_table_with_reasons(spark: SparkSession, state: str, receipts: DataFrame
     hwm = read_high_water_mark(spark, state)
     if hwm is None or not path_exists(spark, f"{state}/lines"):
         raise ValueError(f"no processed days under {state}")
-    versions = spark.read.parquet(f"{state}/lines").filter(F.col("load_day") <= F.lit(hwm)) \
+    versions = spark.read.parquet(f"{state}/lines").filter(F.col("load_day") <= F.lit(hwm.date())) \
         .drop("load_day")
     return lines_with_reasons(versions, receipts, products)
 

@@ -252,23 +252,28 @@ def purchase_interval_stats(spark: SparkSession, root: str) -> DataFrame:
         F.col("median_gap_days").cast("double"), "max_gap_days", "last_gap_days")
 
 
+def _start_of(year: int) -> Column:
+    """January 1 at midnight, as wall-clock time in any time zone."""
+    return F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def tier_migration_matrix(spark: SparkSession, root: str,
                           years: tuple[int, ...] = (2023, 2024, 2025)) -> DataFrame:
     """Members moving between tiers from the start to the end of each year."""
     t = Tables(spark, root)
     ch = applicable_changes(t.member_updates, t.members)
-    instants = sorted({dt.datetime(y, 1, 1) for y in years} | {dt.datetime(y + 1, 1, 1) for y in years})
+    bounds = sorted({*years, *(y + 1 for y in years)})
     at = ch.groupBy("member_id").agg(*[
-        _last_set("tier", F.col("changed_at") < F.lit(i)).alias(f"_t{i.year}") for i in instants])
+        _last_set("tier", F.col("changed_at") < _start_of(y)).alias(f"_t{y}") for y in bounds])
     m = t.members.select("member_id", "joined_at", "tier").join(at, "member_id", "left")
 
     def tier_at(year: int) -> Column:
         return F.coalesce(F.col(f"_t{year}"), F.col("tier"))
 
     per_year = [
-        m.filter(F.col("joined_at") < F.lit(dt.datetime(y + 1, 1, 1))).select(
+        m.filter(F.col("joined_at") < _start_of(y + 1)).select(
             F.lit(y).alias("year"),
-            F.when(F.col("joined_at") >= F.lit(dt.datetime(y, 1, 1)), F.lit("new"))
+            F.when(F.col("joined_at") >= _start_of(y), F.lit("new"))
              .otherwise(tier_at(y)).alias("from_tier"),
             tier_at(y + 1).alias("to_tier"))
         for y in years]

@@ -28,9 +28,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.ranking import global_rank
 from storelens.functions.columns import MONEY, col, week_start
 from storelens.functions.text import words
-from storelens.operators.joins import broadcast_if_small
 from storelens.plans.facts import receipt_totals, sales_rows
 from storelens.plans.members import applicable_changes, fold_changes
 from storelens.plans.sales_reports import score_band
@@ -192,7 +192,7 @@ def churn_features(members: DataFrame, updates: DataFrame, per_receipt: DataFram
 
     Members who joined later or asked to be erased before ``at`` are left out.
     """
-    at_ts = F.lit(dt.datetime.combine(at, dt.time())).cast("timestamp_ntz")
+    at_ts = F.lit(f"{at} 00:00:00").cast("timestamp_ntz")
     joined = members.filter(F.col("joined_at") < at_ts)
     changes = applicable_changes(updates.filter(F.col("changed_at") < at_ts), joined)
     state = fold_changes(joined, changes).filter(~F.col("erased"))
@@ -298,8 +298,8 @@ def auc(df: DataFrame, label: str, score: str) -> float:
 # -------------------------------------------------------- recommendations
 def purchase_strength(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Receipts per member and canonical product (duplicate registrations merged)."""
-    canon = broadcast_if_small(load_products_from(products).select(
-        "product_id", "canonical_product_id"))
+    canon = load_products_from(products).select(
+        "product_id", "canonical_product_id")
     bought = rows.filter(F.col("member_id").isNotNull() & F.col("product_id").isNotNull()
                          & ~F.col("is_return"))
     return bought.join(canon, "product_id").groupBy(
@@ -313,22 +313,26 @@ def recommendations_from(strength: DataFrame, n: int = 10, rank: int = 16,
 
     ALS factorises the member x product matrix of purchase counts; scoring
     all products for all members is done blockwise by Spark with a per-member
-    top-n, so no member-product pair list is materialised. Member and product
-    ids must fit in 32 bits, as ALS requires.
+    top-n, so no member-product pair list is materialised. ALS takes 32-bit ids,
+    so members and products are numbered for it.
     """
-    data = strength.select(F.col("member_id").cast("int").alias("user"),
-                           F.col("product_id").cast("int").alias("item"),
-                           F.col("receipts").cast("float").alias("strength")).persist()
+    def numbered(key: str, name: str) -> DataFrame:
+        return global_rank(strength.select(key).distinct(), [F.col(key).asc()]) \
+            .select(key, F.col("_rank").cast("int").alias(name)).checkpoint()
+
+    users, items = numbered("member_id", "user"), numbered("product_id", "item")
+    data = strength.join(users, "member_id").join(items, "product_id") \
+        .select("user", "item", F.col("receipts").cast("float").alias("strength")).persist()
     try:
         als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True,
                   rank=rank, maxIter=iterations, regParam=0.05, alpha=10.0, seed=SEED,
                   nonnegative=True, coldStartStrategy="drop", checkpointInterval=5)
         model = als.fit(data)
         recs = model.recommendForAllUsers(n).select(
-            F.col("user").cast("long").alias("member_id"),
-            F.posexplode("recommendations").alias("pos", "rec"))
+            "user", F.posexplode("recommendations").alias("pos", "rec")) \
+            .withColumn("item", F.col("rec.item")).join(users, "user").join(items, "item")
         recs = recs.select("member_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                           F.col("rec.item").cast("long").alias("product_id"),
+                           "product_id",
                            F.col("rec.rating").cast("double").alias("score"))
         seen = strength.select("member_id", "product_id", F.lit(True).alias("_seen"))
         out = recs.join(seen, ["member_id", "product_id"], "left").select(
@@ -372,8 +376,8 @@ def weekly_history(rows: DataFrame, stores: DataFrame, products: DataFrame,
     grid = first.select("store_id", "product_id", F.explode(
         F.sequence("_first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week"))
     g = grid.join(per, ["store_id", "product_id", "week"], "left")
-    dims_p = broadcast_if_small(products.select("product_id", "category"))
-    dims_s = broadcast_if_small(stores.select("store_id", "format"))
+    dims_p = products.select("product_id", "category")
+    dims_s = stores.select("store_id", "format")
     return g.join(dims_p, "product_id", "left").join(dims_s, "store_id", "left").select(
         "store_id", "product_id", "week", F.coalesce("units", F.lit(0.0)).alias("units"),
         F.coalesce(F.try_divide("_promo_units", "units"), F.lit(0.0)).alias("promo_share"),

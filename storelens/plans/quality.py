@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.operators.joins import broadcast_if_small
 from storelens.operators.sessions import seconds_between
 from storelens.operators.stats import exact_median
 from storelens.plans.facts import sales_rows
@@ -104,13 +103,13 @@ RULES = ["receipts_unknown_store", "lines_orphan_receipt", "lines_null_product",
 def flagged_rows(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
     """Per raw table: the table with lookup flags joined on, and its rule predicates."""
     t = Tables(spark, root)
-    stores = broadcast_if_small(t.stores.select(F.col("store_id").alias("_sid")).distinct())
+    stores = t.stores.select(F.col("store_id").alias("_sid")).distinct()
     receipts = t.receipts.join(stores, F.col("store_id") == F.col("_sid"), "left")
     heads = t.receipts.select(F.col("receipt_id").alias("_rid")).distinct()
-    products = broadcast_if_small(t.products.select(F.col("product_id").alias("_pid")))
+    products = t.products.select(F.col("product_id").alias("_pid"))
     lines = t.receipt_lines.join(heads, F.col("receipt_id") == F.col("_rid"), "left") \
         .join(products, F.col("product_id") == F.col("_pid"), "left")
-    members = broadcast_if_small(t.members.select(F.col("member_id").alias("_mid")))
+    members = t.members.select(F.col("member_id").alias("_mid"))
     updates = t.member_updates.join(members, F.col("member_id") == F.col("_mid"), "left")
     q, ret = F.col("quantity"), F.col("is_return")
     return {
@@ -208,7 +207,7 @@ def impute_unit_cost(spark: SparkSession, root: str) -> DataFrame:
     med = exact_median(p, ["category"], "unit_cost", "_median")
     med = med.select(F.col("category").alias("_cat"),
                      F.round(F.col("_median"), 2).cast("decimal(12,2)").alias("_median"))
-    j = p.join(broadcast_if_small(med), p["category"].eqNullSafe(med["_cat"]), "left")
+    j = p.join(med, p["category"].eqNullSafe(med["_cat"]), "left")
     return j.select("product_id", "category",
                     F.coalesce("unit_cost", "_median").cast("decimal(12,2)").alias("unit_cost"),
                     (F.col("unit_cost").isNull() & F.col("_median").isNotNull()).alias("imputed"))
@@ -227,7 +226,7 @@ def quantity_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFra
         .select("category", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     fences = fences.withColumn("lower_bound", F.col("q1") - k * (F.col("q3") - F.col("q1"))) \
                    .withColumn("upper_bound", F.col("q3") + k * (F.col("q3") - F.col("q1")))
-    j = rows.join(broadcast_if_small(fences), "category")
+    j = rows.join(fences, "category")
     q = F.col("quantity").cast("double")
     return j.filter((q < F.col("lower_bound")) | (q > F.col("upper_bound"))).select(
         "receipt_id", "line_no", "category", "quantity", "q1", "q3", "lower_bound",

@@ -20,7 +20,6 @@ from storelens.functions.columns import (MONEY_SUM, UNITS_SUM, iso_weekday, mone
 from storelens.operators.aggregates import (fill_calendar, histogram_bins, pivot_counts,
                                             subtotals, top_n)
 from storelens.operators.dedupe import distinct_by
-from storelens.operators.joins import broadcast_if_small
 from storelens.operators.ranking import global_rank
 from storelens.plans.facts import completed_receipts, receipt_totals, sales_rows
 from storelens.sources.raw import Tables
@@ -71,7 +70,7 @@ def revenue_rollup_region_store(spark: SparkSession, root: str) -> DataFrame:
     """Rollup of revenue and receipts over year, sales region and store, with a level column."""
     t = Tables(spark, root)
     rows = sales_rows(spark, root, products=False)
-    stores = broadcast_if_small(t.stores.select("store_id", "sales_region"))
+    stores = t.stores.select("store_id", "sales_region")
     # One row per receipt: a receipt has one store, region and year, so
     # distinct receipts at every level are plain row counts.
     per_receipt = receipt_totals(rows.withColumn("year", F.year("sale_date")),
@@ -157,7 +156,7 @@ def revenue_per_sqm_rank(spark: SparkSession, root: str) -> DataFrame:
         .agg(sum_money("eur_value").alias("revenue_eur"))
     stores = t.stores.filter(F.col("floor_sqm").isNotNull()) \
         .select("store_id", "sales_region", "floor_sqm")
-    j = per.join(broadcast_if_small(stores), "store_id", "inner") \
+    j = per.join(stores, "store_id", "inner") \
         .withColumn("revenue_per_sqm", ratio("revenue_eur", "floor_sqm"))
     w = Window.partitionBy("year", "sales_region").orderBy(F.col("revenue_per_sqm").desc())
     return j.select(F.col("year").cast("int"), "store_id", "sales_region", "revenue_eur",
@@ -323,7 +322,7 @@ def running_revenue_ytd(spark: SparkSession, root: str,
     """Year-to-date revenue and trailing three-month mean per sales region and month."""
     t = Tables(spark, root)
     rows = sales_rows(spark, root, products=False)
-    stores = broadcast_if_small(t.stores.select("store_id", "sales_region"))
+    stores = t.stores.select("store_id", "sales_region")
     m = rows.join(stores, "store_id", "left") \
         .groupBy("sales_region", month_start("sale_date").alias("month")) \
         .agg(F.sum("eur_value").alias("eur"))
@@ -378,10 +377,9 @@ def revenue_anomaly_days(spark: SparkSession, root: str, days: int = 28,
 
 def moving_average_forecast(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
     """Next week's units per store and product: the mean of the last four weeks."""
-    rows = sales_rows(spark, root, products=False, eur=False) \
-        .filter(F.col("product_id").isNotNull())
+    rows = sales_rows(spark, root, products=False, eur=False)
     last_week = week_start(rows.agg(F.max("sale_date")).scalar())
-    recent = rows.filter(week_start("sale_date") >= F.date_sub(last_week, 7 * (weeks - 1)))
+    recent = rows.filter(F.col("product_id").isNotNull()).filter(week_start("sale_date") >= F.date_sub(last_week, 7 * (weeks - 1)))
     return recent.groupBy("store_id", "product_id").agg(
         (F.sum("quantity").cast("double") / weeks).alias("forecast_units")) \
         .select("store_id", "product_id", F.date_add(last_week, 7).alias("forecast_week"),
@@ -477,8 +475,8 @@ def fx_restatement_impact(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("publications"), first.alias("first_rate"),
         final.alias("final_rate")).filter(F.col("publications") > 1)
     rows = sales_rows(spark, root, products=False).select("currency", "rate_date", "local_value")
-    j = rows.join(broadcast_if_small(restated.select("rate_date", "currency", "first_rate",
-                                                     "final_rate")),
+    j = rows.join(restated.select("rate_date", "currency", "first_rate",
+                                                     "final_rate"),
                   ["rate_date", "currency"], "inner")
     per = j.groupBy("rate_date", "currency").agg(
         F.sum("local_value").alias("lv"),

@@ -259,10 +259,11 @@ def visitor_identity_graph(spark: SparkSession, root: str) -> DataFrame:
     h = Tables(spark, root).site_hits
     edges = h.filter(F.col("member_id").isNotNull()).select("visitor_id", "member_id")
     v_lab, m_lab = bipartite_components(edges, "visitor_id", "member_id")
-    visitors = h.select("visitor_id").distinct().join(v_lab, "visitor_id", "left")
     sizes_v = v_lab.groupBy("label").agg(F.count(F.lit(1)).alias("component_visitors"))
     sizes_m = m_lab.groupBy("label").agg(F.count(F.lit(1)).alias("component_members"))
-    j = visitors.join(sizes_v, "label", "left").join(sizes_m, "label", "left")
+    known = v_lab.join(sizes_v, "label").join(sizes_m, "label")
+    # Visitors who never logged in have no label, so they are joined by their own id.
+    j = h.select("visitor_id").distinct().join(known, "visitor_id", "left")
     return j.select("visitor_id", F.col("label").alias("identity_member_id"),
                     F.coalesce("component_visitors", F.lit(1)).cast("bigint")
                      .alias("component_visitors"),

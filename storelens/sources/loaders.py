@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import day_of, line_value
 from storelens.functions.text import code, nfc_udf, search_key
 from storelens.operators.dedupe import distinct_by, latest_per_key
-from storelens.operators.joins import broadcast_if_small
 from storelens.sources.fx import PERIOD_END, PERIOD_START
 from storelens.sources.raw import Tables
 from storelens.sources.sinks import write_split, write_table
@@ -46,7 +45,7 @@ def clean_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def receipts_with_reasons(receipts: DataFrame, stores: DataFrame) -> DataFrame:
-    known = broadcast_if_small(stores.select(F.col("store_id").alias("_known_store")).distinct())
+    known = stores.select(F.col("store_id").alias("_known_store")).distinct()
     clean = clean_receipts(receipts)
     return (clean.join(known, clean["store_id"] == known["_known_store"], "left")
             .withColumn("reason", F.when(F.col("_known_store").isNull(), F.lit("unknown_store")))
@@ -85,7 +84,7 @@ def lines_with_reasons(lines: DataFrame, receipts: DataFrame, products: DataFram
     valid = latest_lines(lines)
     heads = distinct_by(receipts.select("receipt_id"), ["receipt_id"]) \
         .withColumnRenamed("receipt_id", "_head")
-    known = broadcast_if_small(products.select(F.col("product_id").alias("_known_product")))
+    known = products.select(F.col("product_id").alias("_known_product"))
     joined = (valid.join(heads, valid["receipt_id"] == heads["_head"], "left")
                    .join(known, F.col("product_id") == F.col("_known_product"), "left"))
     reason = (F.when(F.col("_head").isNull(), F.lit("orphan_receipt"))

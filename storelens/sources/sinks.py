@@ -9,10 +9,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", mode: str = "errorifexists") -> str:
     """Save a result table; by default fail if the path already exists.
 
-    Partitioned writes first cluster rows by the partition columns so each
-    task writes few files per partition value instead of one per task.
+    Partitioned writes first cluster rows by the partition columns, so that each
+    task writes few files; adaptive execution splits values with very many rows.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

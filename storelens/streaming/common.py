@@ -36,18 +36,6 @@ def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.load(f"{parent}/{{{name}}}")
 
 
-def drop_repeats(stream: DataFrame, key: str, event_time: str, lateness: str) -> DataFrame:
-    """Drop repeated deliveries of ``key`` with Spark's watermark-bounded streaming dedup.
-
-    Repeats are identical rows, so they share ``event_time``; keys are kept in
-    state only for ``lateness`` past the watermark. Watermarks need a
-    zone-aware timestamp, so the wall-clock column is cast for this purpose.
-    """
-    return (stream.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-                  .withWatermark("_event_time", lateness)
-                  .dropDuplicatesWithinWatermark([key]).drop("_event_time"))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path``."""
     from pyspark.errors import AnalysisException

@@ -15,22 +15,17 @@ from storelens.functions.columns import day_of
 from storelens.sources.loaders import RECEIPT_COLUMNS, receipts_with_reasons
 from storelens.sources.raw import read_raw, table_path
 from storelens.sources.schemas import RECEIPTS
-from storelens.streaming.common import (drop_repeats, job_folder, latest_batch_rows, read_batches,
+from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
                                         read_feed_stream, run_to_end, write_batch)
 
-DEDUP_LATENESS = "7 days"
-
-
-def _deduped(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    s = read_feed_stream(spark, source, RECEIPTS, max_files)
-    return drop_repeats(s, "receipt_id", "loaded_at", DEDUP_LATENESS)
-
-
 # ------------------------------------------------------------------ ingest
 def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, out: str,
                          checkpoint: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
-    """Ingest receipt headers into ``out/table`` and ``out/quarantine``, exactly once."""
+    """Ingest receipt headers into ``out/table`` and ``out/quarantine``.
+
+    A delivery that is repeated in a later batch is stored again; readers drop it.
+    """
     stores = stores.select("store_id").distinct().cache()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +34,7 @@ def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, ou
         write_batch(rows.filter("reason IS NOT NULL"), f"{out}/quarantine", batch_id)
         rows.unpersist()
 
-    writer = _deduped(spark, source, max_files_per_trigger).writeStream \
+    writer = read_feed_stream(spark, source, RECEIPTS, max_files_per_trigger).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -49,7 +44,7 @@ def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, ou
 def read_receipt_table(spark: SparkSession, out: str, quarantine: bool = False) -> DataFrame:
     df = read_batches(spark, f"{out}/{'quarantine' if quarantine else 'table'}")
     cols = RECEIPT_COLUMNS + (["reason"] if quarantine else [])
-    return df.select(*cols)
+    return df.dropDuplicates(["receipt_id"]).select(*cols)
 
 
 def stream_receipt_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +100,7 @@ def start_store_traffic(spark: SparkSession, source: str, out: str, checkpoint:
         write_batch(agg, f"{out}/windows", batch_id)
         b.unpersist()
 
-    writer = _deduped(spark, source, max_files_per_trigger).writeStream \
+    writer = read_feed_stream(spark, source, RECEIPTS, max_files_per_trigger).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import line_value
 from storelens.operators.dedupe import latest_per_key
-from storelens.operators.joins import broadcast_if_small
 from storelens.plans.facts import completed_receipts
 from storelens.sources.raw import read_raw, table_path
 from storelens.sources.schemas import RECEIPT_LINES
@@ -30,7 +29,7 @@ def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataF
                                available_now: bool = True,
                                max_files_per_trigger: int | None = None):
     heads = completed_receipts(receipts).select("receipt_id", "sale_date", "currency")
-    cats = broadcast_if_small(products.select("product_id", "category"))
+    cats = products.select("product_id", "category")
     bucket = F.pmod(F.col("receipt_id"), F.lit(BUCKETS)).cast("int")
 
     def contribution(lines: DataFrame, sign: int) -> DataFrame:
@@ -72,7 +71,9 @@ def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataF
                              "left_semi")
             delta = delta.unionByName(base).groupBy(*KEY).agg(
                 F.sum("net_value").alias("net_value"), F.sum("lines").alias("lines"))
-        write_batch(delta, f"{out}/totals", batch_id)
+        # Sums widen a decimal; one fixed type keeps all batches' files readable together.
+        write_batch(delta.withColumn("net_value", F.col("net_value").cast("decimal(38,2)")),
+                    f"{out}/totals", batch_id)
         new.unpersist()
 
     stream = read_feed_stream(spark, source, RECEIPT_LINES, max_files_per_trigger)

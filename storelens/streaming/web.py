@@ -9,6 +9,8 @@ a batch run over the whole history would.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +18,10 @@ from storelens.plans.web import SESSION_COLUMNS, sessions_from_hits
 from storelens.sources.loaders import load_site_hits_from
 from storelens.sources.raw import table_path
 from storelens.sources.schemas import SITE_HITS
-from storelens.streaming.common import (drop_repeats, job_folder, latest_batch_rows, read_batches,
+from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
                                         read_feed_stream, run_to_end, write_batch)
 
 BUCKETS = 64
-DEDUP_LATENESS = "4 days"
 
 
 def _bucket(col: str = "visitor_id"):
@@ -28,13 +29,17 @@ def _bucket(col: str = "visitor_id"):
 
 
 def _visitor_job(spark: SparkSession, source: str, out: str, checkpoint: str, derive,
-                 available_now: bool, max_files_per_trigger: int | None):
-    """Store new hits and rewrite ``derive(hits_of_touched_visitors)`` for the touched visitors."""
-    stream = drop_repeats(read_feed_stream(spark, source, SITE_HITS, max_files_per_trigger),
-                          "hit_id", "received_at", DEDUP_LATENESS)
+                 available_now: bool, max_files_per_trigger: int | None, after=None):
+    """Store new hits and rewrite ``derive(hits_of_touched_visitors)`` for the touched visitors.
+
+    Repeated deliveries are dropped by comparing with the stored hits, however late
+    they are. ``after(batch_id, clock)`` runs at the end of each batch; ``clock`` is the time
+    up to which hits have been received.
+    """
+    stream = read_feed_stream(spark, source, SITE_HITS, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        hits = load_site_hits_from(batch).withColumn("bucket", _bucket()).persist()
+        hits = cached = load_site_hits_from(batch).withColumn("bucket", _bucket()).persist()
         buckets = [r[0] for r in hits.select("bucket").distinct().collect()]
         prior = read_batches(spark, f"{out}/hits", before=batch_id)
         if prior is not None:
@@ -51,7 +56,9 @@ def _visitor_job(spark: SparkSession, source: str, out: str, checkpoint: str, de
         marker = touched.select("visitor_id", F.lit(True).alias("_touched"))
         rows = marker.join(derived, "visitor_id", "left")
         write_batch(rows, f"{out}/derived", batch_id)
-        hits.unpersist()
+        if after:
+            after(batch_id, cached.agg(F.max("received_at")).first()[0])
+        cached.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -105,9 +112,24 @@ def abandoned_checkouts(hits: DataFrame, minutes: int = 30) -> DataFrame:
 
 def start_abandoned_checkout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
                                     available_now: bool = True,
-                                    max_files_per_trigger: int | None = None):
-    return _visitor_job(spark, source, out, checkpoint, abandoned_checkouts, available_now,
-                        max_files_per_trigger)
+                                    max_files_per_trigger: int | None = None, minutes: int = 30):
+    """Keep the alerts up to date, and send each one once its waiting time is over.
+
+    ``out/sent`` logs the alerts sent, by batch: each appears once, and none before hits have been
+    received up to ``minutes`` after the checkout.
+    """
+    def send(batch_id: int, clock: dt.datetime | None) -> None:
+        if clock is None:
+            return
+        limit = F.lit((clock - dt.timedelta(minutes=minutes)).isoformat()).cast("timestamp_ntz")
+        due = read_abandoned_checkout_alerts(spark, out).filter(F.col("checkout_at") <= limit)
+        sent = read_batches(spark, f"{out}/sent", before=batch_id)
+        if sent is not None:
+            due = due.join(sent.select("hit_id"), "hit_id", "left_anti")
+        write_batch(due, f"{out}/sent", batch_id)
+
+    return _visitor_job(spark, source, out, checkpoint, lambda hits: abandoned_checkouts(hits, minutes),
+                        available_now, max_files_per_trigger, send)
 
 
 def read_abandoned_checkout_alerts(spark: SparkSession, out: str) -> DataFrame:

@@ -22,10 +22,12 @@ def test_incremental_merge_survives_stops_and_reruns(spark, data_dir, scratch_di
     feed = read_raw(spark, root, "receipt_lines")
     receipts, products = read_raw(spark, root, "receipts"), read_raw(spark, root, "products")
     state = f"{scratch_dir}/lines-merge"
-    # Stop after two small runs, rerun an already merged day, then finish.
-    first = incremental.run_incremental_merge(spark, feed, state, days_per_run=90, max_runs=2)
+    # Stop after two small runs, rerun an already merged day, then finish. At the first
+    # stop, only a part of the last day has been delivered.
+    noon = feed.filter("loaded_at < '2024-03-05 12:00:00'")
+    first = incremental.run_incremental_merge(spark, noon, state, days_per_run=500, max_runs=2)
     assert first == incremental.read_high_water_mark(spark, state)
-    incremental.merge_days(spark, feed, state, [first])
+    incremental.merge_days(spark, noon, state, [first.date()])
     incremental.run_incremental_merge(spark, feed, state, days_per_run=400)
     # Nothing is pending any more: a further run changes nothing.
     last = incremental.run_incremental_merge(spark, feed, state, days_per_run=1)

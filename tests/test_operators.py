@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from storelens.operators.aggregates import fill_calendar, histogram_bins, top_n
 from storelens.operators.dedupe import latest_per_key
 from storelens.operators.graph import bipartite_components
-from storelens.operators.joins import broadcast_if_small
 from storelens.operators.ranking import global_rank
 from storelens.operators.sessions import session_numbers
 from storelens.operators.stats import exact_median, exact_quantiles, linear_fit
@@ -151,9 +150,3 @@ def test_fill_calendar_and_histogram(spark):
     h = spark.createDataFrame([(x,) for x in [-5, 0, 9, 10, 19, 20, 100]], "x int")
     got = {r["bin"]: r["count"] for r in histogram_bins(h, "x", 0, 20, 10).collect()}
     assert got == {-1: 1, 0: 2, 1: 2, 2: 2}
-
-
-def test_broadcast_if_small_keeps_rows(spark):
-    df = spark.range(10)
-    assert broadcast_if_small(df, max_rows=5).count() == 10
-    assert broadcast_if_small(df, max_rows=50).count() == 10

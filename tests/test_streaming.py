@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from storelens.sources import loaders
 from storelens.sources.raw import read_raw
 from storelens.streaming import receipts as stream_receipts
+from storelens.streaming import sales as stream_sales
+from storelens.streaming import web as stream_web
+from storelens.streaming.common import read_batches
 
 
 def _deliver(df, landing, parts):
@@ -53,3 +56,39 @@ def test_receipt_streams_survive_batching_and_restart(spark, data_dir, scratch_d
     assert _rows(ingested) == _rows(loaders.load_receipts(spark, root))
     once = stream_receipts.stream_store_traffic_15min(spark, root)
     assert _rows(stream_receipts.read_store_traffic(spark, tout)) == _rows(once)
+
+
+def _timed(df, col):
+    return df.withColumn("_t", F.unix_micros(F.col(col).cast("timestamp")).cast("double"))
+
+
+def test_daily_category_sales_over_several_deliveries_and_a_restart(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    raw = _timed(read_raw(spark, root, "receipt_lines"), "loaded_at")
+    landing, out, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "out", "checkpoint"))
+    for part in (F.col("loaded_at") < "2024-07-01", F.col("loaded_at") >= "2024-07-01"):
+        _deliver(raw.filter(part), landing, 2)
+        stream_sales.start_daily_category_sales(
+            spark, landing, read_raw(spark, root, "receipts"), read_raw(spark, root, "products"), out,
+            checkpoint, max_files_per_trigger=1).awaitTermination()
+    once = stream_sales.stream_daily_category_sales(spark, root)
+    assert sorted(map(str, stream_sales.read_daily_category_sales(spark, out).collect())) \
+        == sorted(map(str, once.collect()))
+
+
+def test_each_checkout_alert_is_sent_once_and_not_early(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    raw = _timed(read_raw(spark, root, "site_hits"), "received_at")
+    landing, out, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "out", "checkpoint"))
+    for part in (F.col("received_at") < "2024-07-01", F.col("received_at") >= "2024-07-01"):
+        _deliver(raw.filter(part), landing, 2)
+        stream_web.start_abandoned_checkout_alerts(spark, landing, out, checkpoint,
+                                                   max_files_per_trigger=1).awaitTermination()
+    final = {r[0] for r in stream_web.read_abandoned_checkout_alerts(spark, out).collect()}
+    assert final == {r[0] for r in stream_web.stream_abandoned_checkout_alerts(spark, root).collect()}
+    sent = read_batches(spark, f"{out}/sent").collect()
+    assert len(sent) == len({r["hit_id"] for r in sent})
+    last = raw.agg(F.max("received_at")).first()[0]
+    due = {r["hit_id"] for r in stream_web.read_abandoned_checkout_alerts(spark, out).collect()
+           if (last - r["checkout_at"]).total_seconds() >= 1800}
+    assert due <= {r["hit_id"] for r in sent}
