@@ -173,8 +173,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
     left = source.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = source.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    links = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b") \
-        .mapInArrow(verify, "a long, b long")
+    links = saved(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+                  .mapInArrow(verify, "a long, b long"), "near-links")
     labels = connected_components(links, "a", "b")
     classes = texts.join(labels, F.col("text_id") == F.col("node"), "left") \
         .select("content", F.coalesce("label", "text_id").alias("class_id"))
