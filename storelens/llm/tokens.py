@@ -14,6 +14,8 @@ _BYTES = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not i
 
 # Where white space runs together, a tokenizer may join it into one token.
 _RUN = re.compile(r"\s\s(?:\s|\Z)")
+# A text with such a run has one of these, which are quicker to look for.
+_SIGNS = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
 class Encoder:
@@ -37,14 +39,25 @@ class Encoder:
         (sample, _), *_ = self.pieces(" aé") or [("", None)]
         self.lead = sample[:-3] if sample.endswith("a" + "é".encode().decode("latin-1").translate(_BYTES)) else None
 
+        self.lower = self.pieces("A")[:1] == self.pieces("a")[:1]
+
     def pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         return split.pre_tokenize_str(normal.normalize_str(text) if normal else text) if split else []
 
     def word(self, word: str) -> bytes:
-        """Ids of a word after a space. Lower-case letters are one piece: only the model is needed."""
-        if self.lead is not None and word.isascii() and word.isalpha() and word.islower():
-            return array("I", [t.id for t in self.tokenizer.model.tokenize(self.lead + word)]).tobytes()
+        """Ids of a word after a space or line break.
+
+        Letters alone are one piece and need only the tokenizer's model; a comma or full
+        stop after them is another piece.
+        """
+        if self.lead is not None:
+            if word[-1:] in (",", ".") and word[:-1].isalpha():
+                return self.later[word[:-1]] + self.first[word[-1]]
+            if word.isalpha() and (word.isascii() or not self.tokenizer.normalizer):
+                letters = word.lower() if self.lower else word
+                piece = self.lead + letters.encode().decode("latin-1").translate(_BYTES)
+                return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
         return self.whole(word if word[:1] == "\n" else f" {word}")
 
     def whole(self, text: str) -> bytes:
@@ -53,7 +66,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _RUN.search(text):
+        if any(sign in text for sign in _SIGNS) and _RUN.search(text):
             return self.whole(text)
         first, *later = text.replace("\n", " \n").split(" ")
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
