@@ -22,7 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class of copies and near copies, the one with the smallest id.
 
-    Documents without an id stay, unless their text repeats exactly.
+    Documents without an id stay, unless their text repeats exactly. Texts that share an id are versions of
+    one document: all stay or go together.
     """
     copies = near_copies.near_copies(docs).filter("doc_id != class_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").withColumn("_content", F.sha2("text", 256)) \
@@ -31,18 +32,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace each secret in the texts by its kind, as in ``<hex>``."""
-    found = secrets.scan(docs, new_path(spark, "secret-ledger")).filter(F.size("spans") > 0) \
-        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_spans").isNotNull(), secrets.masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    content = F.sha2("text", 256)
+    found = secrets.scan(docs.select(content.alias("_text_id"), "text"), new_path(spark, "secret-ledger"), id_col="_text_id") \
+        .filter(F.size("spans") > 0).dropDuplicates(["_text_id"]).withColumnRenamed("spans", "_secret_spans")
+    text = F.when(F.col("_secret_spans").isNotNull(), secrets.masked(F.col("text"), F.col("_secret_spans"))) \
+        .otherwise(F.col("text"))
+    return docs.join(found, content == F.col("_text_id"), "left") \
+        .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    copies = mixing.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .select(*docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    copies = mixing.mix(docs.select(key.alias("_key"), "source", "text"), id_col="_key").filter("copies > 0") \
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
+    return docs.join(copies, key == F.col("_key")) \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
