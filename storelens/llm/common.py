@@ -48,7 +48,7 @@ class WordCache(dict):
     never changes a value.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[str], object], limit: int = 150_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

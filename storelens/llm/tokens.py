@@ -34,7 +34,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.first = WordCache(self.whole, 100_000)
-        self.later = WordCache(self.word)
+        self.later = WordCache(self.word, 1_000_000)
         # What stands before a word after a space; None if the tokenizer isn't byte-level.
         (sample, _), *_ = self.pieces(" aé") or [("", None)]
         self.lead = sample[:-3] if sample.endswith("a" + "é".encode().decode("latin-1").translate(_BYTES)) else None
