@@ -57,3 +57,18 @@ class WordCache(dict):
             self.clear()
         value = self[word] = self.compute(word)
         return value
+
+
+_kept: list[tuple] = []
+
+
+def kept(make: Callable, *args):
+    """The result of ``make(*args)``, kept for later tasks of this Python process.
+
+    A worker process outlives its tasks and serves other jobs too. It keeps only what
+    it was last asked for, so that lookups of finished jobs don't fill an executor's memory.
+    """
+    if not _kept or _kept[0][:2] != (make, args):
+        _kept.clear()
+        _kept.append((make, args, make(*args)))
+    return _kept[0][2]

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.common import WordCache, saved
+from storelens.llm.common import WordCache, kept, saved
 from storelens.operators.graph import connected_components
 
 WORDS = 5
@@ -43,7 +42,6 @@ def _word(word: str) -> int:
     return xxhash.xxh64_intdigest((word.strip(string.punctuation) or word).lower()) if word else 0
 
 
-@lru_cache(maxsize=1)
 def _words() -> WordCache:
     return WordCache(_word)
 
@@ -54,7 +52,7 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     Case and punctuation at the ends of words don't count. A text of fewer than
     five words is one shingle; one without words has none.
     """
-    known = _words()
+    known = kept(_words)
     lists = [(text or "").split() for text in texts]
     lists = [x + [""] * (WORDS - len(x)) if 0 < len(x) < WORDS else x for x in lists]
     sizes = np.array([len(x) for x in lists], np.int64)

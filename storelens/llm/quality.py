@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.common import WordCache, saved
+from storelens.llm.common import WordCache, kept, saved
 
 WORDS = 1 << 13  # words share this many vectors, by hash
 SIZE = 64
@@ -21,7 +20,6 @@ ONES = 4  # entries of an index vector that aren't 0
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-@lru_cache(maxsize=1)
 def _known() -> WordCache:
     return WordCache(lambda word: xxhash.xxh64_intdigest(word) % WORDS)
 
@@ -33,7 +31,7 @@ def _places() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    known = _known().__getitem__
+    known = kept(_known).__getitem__
     lists = [list(map(known, _TOKEN.findall(text.as_py() or ""))) for text in texts]
     sizes = np.array([len(x) for x in lists], np.int64)
     return np.fromiter((w for x in lists for w in x), np.int64, sizes.sum()), sizes

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -15,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.common import WordCache, new_path, saved
+from storelens.llm.common import WordCache, kept, new_path, saved
 
 K1, B = 1.2, 0.75
 SHARD, BLOCK = 4096, 64
@@ -23,14 +22,13 @@ _TERM = re.compile(r"\w+")
 INDEX = "docs binary, lengths binary, terms binary, sizes binary, places binary, counts binary"
 
 
-@lru_cache(maxsize=1)
 def _known() -> WordCache:
     return WordCache(lambda word: xxhash.xxh64_intdigest(word) >> 1)
 
 
 def terms(text: str | None) -> np.ndarray:
     """Hashes of a text's words in lower case, in order."""
-    return np.array(list(map(_known().__getitem__, _TERM.findall((text or "").lower()))), np.int64)
+    return np.array(list(map(kept(_known).__getitem__, _TERM.findall((text or "").lower()))), np.int64)
 
 
 def _build(ids: list[int], texts: list[str | None]) -> tuple[bytes, ...]:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 
-from storelens.llm.common import WordCache
+from storelens.llm.common import WordCache, kept
 
 # Byte-level tokenizers write bytes that don't print as characters from 256 on.
 _PRINTED = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
@@ -72,7 +71,6 @@ class Encoder:
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The process's encoder of a tokenizer file, loaded once."""
-    return Encoder(path)
+    return kept(Encoder, path)
