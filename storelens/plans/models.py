@@ -20,6 +20,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
@@ -40,6 +41,7 @@ from storelens.sources.raw import Tables
 
 SEED = 7
 BANDS = ["detractor", "passive", "promoter"]
+HELD_BACK = [10.0, 0.5, 0.02]
 
 
 def in_holdout(key: str | Column, percent: int = 20) -> Column:
@@ -142,7 +144,12 @@ def comment_tokens(w: str | Column) -> Column:
 
 
 def comment_classifier_from(feedback: DataFrame, holdout_percent: int = 20) -> DataFrame:
-    """Train on scored answers outside the hold-out; predict the band of every commented answer."""
+    """Train on scored answers outside the hold-out; predict the band of every commented answer.
+
+    A tenth of the training answers chooses how strongly the word weights are held
+    back. The strongest setting leaves little but the bands' shares: comments that say
+    nothing about the score then get the most frequent band.
+    """
     fb = feedback.filter(F.col("comment").isNotNull()) \
         .withColumn("_words", words("comment")).select(
         "response_id", "lang", "score", score_band().alias("score_band"),
@@ -151,12 +158,21 @@ def comment_classifier_from(feedback: DataFrame, holdout_percent: int = 20) -> D
     fb = fb.withColumn("label", band_label("score_band")).persist()
     try:
         train = fb.filter(F.col("score_band").isNotNull() & ~F.col("in_holdout"))
-        pipeline = Pipeline(stages=[
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-            LogisticRegression(family="multinomial", regParam=0.02, elasticNetParam=0.0,
-                               maxIter=100, featuresCol="features", labelCol="label")])
-        model = pipeline.fit(train)
+        chooses = F.pmod(F.xxhash64("response_id", F.lit(SEED)), F.lit(10)) == 0
+
+        def fitted(rows: DataFrame, held_back: float):
+            return Pipeline(stages=[
+                HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
+                IDF(inputCol="tf", outputCol="features", minDocFreq=1),
+                LogisticRegression(family="multinomial", regParam=held_back, elasticNetParam=0.0,
+                                   maxIter=100, featuresCol="features", labelCol="label")]).fit(rows)
+
+        loss = MulticlassClassificationEvaluator(metricName="logLoss", labelCol="label")
+        choosing, rest = train.filter(chooses), train.filter(~chooses)
+        held_back = HELD_BACK[0]
+        if not choosing.isEmpty() and not rest.isEmpty():
+            held_back = min(HELD_BACK, key=lambda x: loss.evaluate(fitted(rest, x).transform(choosing)))
+        model = fitted(train, held_back)
         p = vector_to_array("probability")
         scored = model.transform(fb.drop("label"))
         return scored.select(
@@ -181,7 +197,7 @@ def holdout_accuracy(predictions: DataFrame, truth: str, predicted: str) -> tupl
     counts = h.groupBy(truth).count()
     total = h.count()
     hits = h.filter(F.col(truth) == F.col(predicted)).count()
-    top = counts.agg(F.max("count")).scalar() or 0
+    top = counts.agg(F.max("count")).first()[0] or 0
     return (hits / total if total else math.nan, top / total if total else math.nan)
 
 

@@ -23,12 +23,29 @@ def test_comment_classifier_scores_every_answer_once(spark, root):
     assert dict(zip(a.response_id, a.in_holdout)) == dict(zip(b.response_id, b.in_holdout))
 
 
+def test_comment_classifier_is_no_worse_than_the_most_frequent_band(spark, data_dir):
+    p = models.comment_score_classifier(spark, f"{data_dir}/sf0.01").toPandas().dropna(subset="score_band")
+    most = p[~p.in_holdout].score_band.mode()[0]
+    held = p[p.in_holdout]
+    assert (held.predicted_band == held.score_band).mean() >= (held.score_band == most).mean()
+
+
+def test_comment_classifier_learns_words_that_tell_the_band(spark):
+    # Comments made up for this test: one word of each gives the score away.
+    told = {2: "awful", 7: "fair", 10: "great"}
+    rows = [(i, "en", score, f"the shop was {told[score]} on visit {i % 13}")
+            for i, score in enumerate(list(told) * 100)]
+    feedback = spark.createDataFrame(rows, "response_id long, lang string, score int, comment string")
+    model, largest = models.holdout_accuracy(models.comment_classifier_from(feedback), "score_band", "predicted_band")
+    assert model > 0.95 > largest
+
+
 def test_segments_cover_every_buying_member(spark, root):
     seg = models.customer_segments_kmeans(spark, root, k=5).toPandas()
     buyers = {r.member_id for r in facts.sales_fact_eur(spark, root)
               .filter("member_id IS NOT NULL").select("member_id").distinct().collect()}
     assert seg.member_id.is_unique
-    assert set(seg.member_id) <= buyers
+    assert set(seg.member_id) == buyers
     assert seg.segment.between(0, 4).all()
 
 
