@@ -388,7 +388,8 @@ def apply_erasure(spark: SparkSession, root: str, out_root: str,
 
     Member links are nulled in receipts, site hits and feedback; feedback
     comments of erased members are cleared; the member table loses names,
-    card numbers, e-mail and birth dates.
+    card numbers, e-mail and birth dates. The change feed keeps its rows, so that the
+    erasure itself stays on record, but loses the e-mail addresses.
     """
     from storelens.sources.sinks import write_table
 
@@ -396,19 +397,20 @@ def apply_erasure(spark: SparkSession, root: str, out_root: str,
     ids = _erased_members(t).select(F.col("member_id").alias("_erased_id"))
     out: dict[str, str] = {}
 
-    def unlink(df: DataFrame, clear: list[str] = ()) -> DataFrame:
+    def cleared(df: DataFrame, clear: list[str]) -> DataFrame:
         j = df.join(ids, df["member_id"] == ids["_erased_id"], "left")
         hit = F.col("_erased_id").isNotNull()
         cols = []
         for c in df.columns:
-            if c == "member_id" or c in clear:
+            if c in clear:
                 cols.append(F.when(hit, F.lit(None)).otherwise(F.col(c)).alias(c))
             else:
                 cols.append(F.col(c))
         return j.select(*cols)
 
-    for name, clear in [("receipts", []), ("site_hits", []), ("feedback", ["comment"])]:
-        out[name] = write_table(unlink(getattr(t, name), clear), f"{out_root}/{name}", mode=mode)
+    for name, clear in [("receipts", ["member_id"]), ("site_hits", ["member_id"]),
+                        ("feedback", ["member_id", "comment"]), ("member_updates", ["email"])]:
+        out[name] = write_table(cleared(getattr(t, name), clear), f"{out_root}/{name}", mode=mode)
     out["members"] = write_table(member_current_upsert(spark, root), f"{out_root}/members", mode=mode)
     out["erasure_log"] = write_table(member_erasure(spark, root), f"{out_root}/erasure_log", mode=mode)
     return out

@@ -71,6 +71,12 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     return df
 
 
+def read_written(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Rows of all batches; an empty table of ``columns`` if no batch has written any yet."""
+    df = read_batches(spark, path)
+    return spark.createDataFrame([], f"{columns}, {BATCH} long") if df is None else df
+
+
 def latest_batch_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep, per key, all rows of the latest batch that wrote that key."""
     w = Window.partitionBy(*keys)

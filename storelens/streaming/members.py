@@ -28,20 +28,22 @@ def start_member_updates_merge(spark: SparkSession, source: str, members: DataFr
     bucket = F.pmod(F.col("member_id"), F.lit(BUCKETS)).cast("int")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        ch = applicable_changes(batch, members).withColumn("bucket", bucket).persist()
+        ch = cached = applicable_changes(batch, members).withColumn("bucket", bucket).persist()
         buckets = [r[0] for r in ch.select("bucket").distinct().collect()]
         prior = read_batches(spark, f"{out}/changes", before=batch_id)
         if prior is not None:
             ch = ch.join(prior.filter(F.col("bucket").isin(buckets)).select("change_id"),
                          "change_id", "left_anti")
         write_batch(ch, f"{out}/changes", batch_id, ["bucket"])
+        stored = read_batches(spark, f"{out}/changes", before=batch_id + 1)
+        if stored is None:  # no change of a known member so far
+            return
         touched = ch.select("member_id", "bucket").distinct()
-        history = read_batches(spark, f"{out}/changes", before=batch_id + 1) \
-            .filter(F.col("bucket").isin(buckets)).join(touched, ["member_id", "bucket"], "left_semi") \
+        history = stored.filter(F.col("bucket").isin(buckets)).join(touched, ["member_id", "bucket"], "left_semi") \
             .drop("batch_id", "bucket")
         base = members.join(touched.select("member_id"), "member_id", "left_semi")
         write_batch(fold_changes(base, history), f"{out}/members", batch_id)
-        ch.unpersist()
+        cached.unpersist()
 
     stream = read_feed_stream(spark, source, MEMBER_UPDATES, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

@@ -16,7 +16,7 @@ from storelens.sources.loaders import RECEIPT_COLUMNS, receipts_with_reasons
 from storelens.sources.raw import read_raw, table_path
 from storelens.sources.schemas import RECEIPTS
 from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
-                                        read_feed_stream, run_to_end, write_batch)
+                                        read_feed_stream, read_written, run_to_end, write_batch)
 
 # ------------------------------------------------------------------ ingest
 def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, out: str,
@@ -42,7 +42,9 @@ def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, ou
 
 
 def read_receipt_table(spark: SparkSession, out: str, quarantine: bool = False) -> DataFrame:
-    df = read_batches(spark, f"{out}/{'quarantine' if quarantine else 'table'}")
+    raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECEIPTS)
+    df = read_written(spark, f"{out}/{'quarantine' if quarantine else 'table'}",
+                      f"{raw}, sale_date date, reason string")
     cols = RECEIPT_COLUMNS + (["reason"] if quarantine else [])
     return df.dropDuplicates(["receipt_id"]).select(*cols)
 

@@ -18,7 +18,7 @@ from storelens.plans.facts import completed_receipts
 from storelens.sources.raw import read_raw, table_path
 from storelens.sources.schemas import RECEIPT_LINES
 from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
-                                        read_feed_stream, run_to_end, write_batch)
+                                        read_feed_stream, read_written, run_to_end, write_batch)
 
 BUCKETS = 64
 KEY = ["sale_date", "category", "currency"]
@@ -84,7 +84,9 @@ def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataF
 
 
 def read_daily_category_sales(spark: SparkSession, out: str) -> DataFrame:
-    totals = latest_batch_rows(read_batches(spark, f"{out}/totals"), KEY)
+    totals = latest_batch_rows(read_written(
+        spark, f"{out}/totals",
+        "sale_date date, category string, currency string, net_value decimal(38,2), lines long"), KEY)
     return totals.filter(F.col("lines") > 0).select(
         *KEY, F.col("net_value").cast("decimal(18,2)").alias("net_value"),
         F.col("lines").cast("bigint"))

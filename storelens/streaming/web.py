@@ -19,7 +19,7 @@ from storelens.sources.loaders import load_site_hits_from
 from storelens.sources.raw import table_path
 from storelens.sources.schemas import SITE_HITS
 from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
-                                        read_feed_stream, run_to_end, write_batch)
+                                        read_feed_stream, read_written, run_to_end, write_batch)
 
 BUCKETS = 64
 
@@ -66,8 +66,8 @@ def _visitor_job(spark: SparkSession, source: str, out: str, checkpoint: str, de
     return writer.start()
 
 
-def _read_derived(spark: SparkSession, out: str, key: str) -> DataFrame:
-    df = latest_batch_rows(read_batches(spark, f"{out}/derived"), ["visitor_id"])
+def _read_derived(spark: SparkSession, out: str, key: str, columns: str) -> DataFrame:
+    df = latest_batch_rows(read_written(spark, f"{out}/derived", columns), ["visitor_id"])
     return df.filter(F.col(key).isNotNull())
 
 
@@ -80,7 +80,10 @@ def start_web_sessions(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def read_web_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return _read_derived(spark, out, "session_no").select(*SESSION_COLUMNS)
+    return _read_derived(
+        spark, out, "session_no",
+        "visitor_id string, session_no int, started_at timestamp_ntz, ended_at timestamp_ntz, hits long, "
+        "landing_page string, source string, device string, member_id long, converted boolean").select(*SESSION_COLUMNS)
 
 
 def stream_web_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +136,9 @@ def start_abandoned_checkout_alerts(spark: SparkSession, source: str, out: str,
 
 
 def read_abandoned_checkout_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return _read_derived(spark, out, "hit_id").select("hit_id", "visitor_id", "member_id",
-                                                      "checkout_at")
+    return _read_derived(
+        spark, out, "hit_id", "visitor_id string, hit_id long, member_id long, checkout_at timestamp_ntz") \
+        .select("hit_id", "visitor_id", "member_id", "checkout_at")
 
 
 def stream_abandoned_checkout_alerts(spark: SparkSession, root: str) -> DataFrame:

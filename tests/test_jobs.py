@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from storelens.plans import basket, facts, incremental, web
+from storelens.plans import basket, facts, incremental, members, web
 from storelens.sources import loaders
 from storelens.sources.raw import read_raw
 
@@ -38,6 +38,18 @@ def test_incremental_merge_survives_stops_and_reruns(spark, data_dir, scratch_di
     assert _rows(merged, cols) == _rows(once, cols)
 
 
+def test_erasure_leaves_no_personal_data_of_erased_members(spark, data_dir, scratch_dir):
+    written = members.apply_erasure(spark, f"{data_dir}/odd", f"{scratch_dir}/erased")
+    table = {name: spark.read.parquet(path) for name, path in written.items()}
+    erased = table["erasure_log"].select("member_id")
+    assert erased.count() > 0
+    for name in ("receipts", "site_hits", "feedback"):
+        assert table[name].join(erased, "member_id").count() == 0
+        assert table[name].count() == read_raw(spark, f"{data_dir}/odd", name).count()
+    for name in ("members", "member_updates"):
+        assert table[name].join(erased, "member_id").filter("email IS NOT NULL").count() == 0
+
+
 def test_product_pair_affinity_matches_brute_force(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     sales = facts.sales_fact_eur(spark, root).filter("NOT is_return AND product_id IS NOT NULL")

@@ -76,6 +76,18 @@ def test_daily_category_sales_over_several_deliveries_and_a_restart(spark, data_
         == sorted(map(str, once.collect()))
 
 
+def test_readers_return_empty_tables_before_the_first_delivery(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    for empty, full in [
+            (stream_receipts.read_receipt_table(spark, scratch_dir), stream_receipts.stream_receipt_ingest(spark, root)),
+            (stream_sales.read_daily_category_sales(spark, scratch_dir), stream_sales.stream_daily_category_sales(spark, root)),
+            (stream_web.read_web_sessions(spark, scratch_dir), stream_web.stream_web_sessions(spark, root)),
+            (stream_web.read_abandoned_checkout_alerts(spark, scratch_dir),
+             stream_web.stream_abandoned_checkout_alerts(spark, root))]:
+        assert empty.count() == 0 and empty.dtypes == full.dtypes
+    assert stream_receipts.read_receipt_table(spark, scratch_dir, quarantine=True).columns[-1] == "reason"
+
+
 def test_each_checkout_alert_is_sent_once_and_not_early(spark, data_dir, scratch_dir):
     root = f"{data_dir}/odd"
     raw = _timed(read_raw(spark, root, "site_hits"), "received_at")
