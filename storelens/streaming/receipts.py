@@ -110,7 +110,8 @@ def start_store_traffic(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def read_store_traffic(spark: SparkSession, out: str) -> DataFrame:
-    df = read_batches(spark, f"{out}/windows")
+    df = read_written(spark, f"{out}/windows", "store_id int, window_start timestamp_ntz, "
+                      "window_end timestamp_ntz, receipts long, members long")
     return latest_batch_rows(df, ["store_id", "window_start"]).select(
         "store_id", F.col("window_start").cast("timestamp_ntz"),
         F.col("window_end").cast("timestamp_ntz"), "receipts", "members")

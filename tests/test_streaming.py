@@ -80,6 +80,7 @@ def test_readers_return_empty_tables_before_the_first_delivery(spark, data_dir,
     root = f"{data_dir}/odd"
     for empty, full in [
             (stream_receipts.read_receipt_table(spark, scratch_dir), stream_receipts.stream_receipt_ingest(spark, root)),
+            (stream_receipts.read_store_traffic(spark, scratch_dir), stream_receipts.stream_store_traffic_15min(spark, root)),
             (stream_sales.read_daily_category_sales(spark, scratch_dir), stream_sales.stream_daily_category_sales(spark, root)),
             (stream_web.read_web_sessions(spark, scratch_dir), stream_web.stream_web_sessions(spark, root)),
             (stream_web.read_abandoned_checkout_alerts(spark, scratch_dir),
