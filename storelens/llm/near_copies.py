@@ -133,17 +133,55 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "content", "bands"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each occurrence of each shingle: equal texts have equal sets of them."""
+    for batch in batches:
+        for start in range(0, len(batch), 64):
+            part = batch.slice(start, 64)
+            doc, shingle, count = shingles(part.column(3).to_pylist())
+            turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            doc, shingle = np.repeat(doc, count), np.repeat(shingle, count)
+            element = _mixed(shingle + turn.astype(np.uint64) * _STEP).view(np.int64)
+            columns = [part.column(i).take(pa.array(doc)) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.bincount(doc)[doc]), pa.array(element)],
+                                             ["id", "version", "label", "size", "element"])
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts with different labels that can reach the threshold.
+
+    ``texts`` has ``id``, ``version``, ``label`` and ``text``. The shingles of each text are put in one
+    order, the most common last. What two texts share begins at their first common shingle,
+    so both must have enough left from there on. For a passage that a crowd
+    shares this is the passage itself: it makes no pairs unless it is most of both texts.
+    """
+    rows = saved(texts.mapInArrow(_elements, "id long, version long, label long, size long, element long"), "near-shingles")
+    shared = rows.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1")
+    order = Window.partitionBy("id", "version").orderBy(F.desc("n"), "element")
+    rare = saved(rows.join(shared, "element").withColumn("rest", F.row_number().over(order))
+                 .filter(F.col("rest") >= threshold * F.col("size") - 1e-6).drop("n", "version"), "near-rare")
+    small, large = (rare.select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "label", "size", "rest")])
+                    for x in "ab")
+    enough = threshold / (1 + threshold)
+    return small.filter(F.col("rest_a") >= 2 * enough * F.col("size_a") - 1e-6).join(
+        large, (small["element"] == large["element"]) & (F.col("label_a") != F.col("label_b"))
+        & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
+        & (F.least("rest_a", "rest_b") >= enough * (F.col("size_a") + F.col("size_b")) - 1e-6)) \
+        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Return each document's ``class_id``: the smallest id among its copies and near copies.
 
     Exact copies are one text from the start. Texts that agree in a whole band of
     the signature are candidates (at similarity 0.8, fewer than 1 in 10,000 pairs agree in
-    none). In each band, a text is compared with the three of its group that share most
-    bands with others, the likely originals: work grows with the group, not with its
-    square, and groups of up to four texts are compared in full. Pairs whose shingles
-    overlap enough are linked, and linked texts form a class. Null and
-    empty texts are copies of each other only. A null id has a null class.
+    none). In each band, a text is first compared with the three of its group that share most
+    bands with others, the likely originals; groups of up to four texts are thereby compared in
+    full. Where a larger group doesn't become one class by that, its members are compared with
+    all texts of other classes that share enough rare shingles with them, so no
+    candidate is left out. Pairs whose shingles overlap enough are linked, and linked texts
+    form a class. Null and empty texts are copies of each other only. A null id has a null class.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.unhex(F.sha2(text, 256)).alias("content"),
@@ -153,8 +191,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                   .filter("text_id is not null"), "near-texts")
     rows = texts.select("text_id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = saved(rows.join(shared, "band"), "near-bands")
-    members = members.join(members.groupBy("text_id").agg(F.sum("n").alias("links")), "text_id")
+    grouped = saved(rows.join(shared, "band"), "near-bands")
+    members = grouped.join(grouped.groupBy("text_id").agg(F.sum("n").alias("links")), "text_id")
     turn = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("links"), "text_id"))
     leaders = members.withColumn("_turn", turn).filter(F.col("_turn") <= LEADERS) \
         .select("band", F.col("text_id").alias("leader"))
@@ -169,11 +207,24 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                 same = similarity(part.column(2).to_pylist(), part.column(3).to_pylist()) >= threshold
                 yield part.select([0, 1]).filter(pa.array(same))
 
-    left = source.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = source.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    links = saved(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-                  .mapInArrow(verify, "a long, b long"), "near-links")
+    def linked(pairs: DataFrame) -> DataFrame:
+        left = source.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+        right = source.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+        return saved(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+                     .mapInArrow(verify, "a long, b long"), "near-links")
+
+    links = linked(pairs)
     labels = connected_components(links, "a", "b")
+    large = grouped.filter(F.col("n") > LEADERS + 1).join(labels, F.col("text_id") == F.col("node"), "left") \
+        .select("band", "text_id", F.coalesce("label", "text_id").alias("label"))
+    split = large.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
+    left = saved(large.join(split, "band", "left_semi").select("text_id", "label").distinct(), "near-split")
+    if not left.isEmpty():
+        again = source.join(left, F.col("id") == F.col("text_id")).dropDuplicates(["id", "content"]) \
+            .select("id", F.xxhash64("content").alias("version"), "label", "text")
+        more = linked(saved(_pairs_by_rare_shingles(again, threshold), "near-pairs"))
+        if not more.isEmpty():
+            labels = connected_components(links.union(more), "a", "b")
     classes = texts.join(labels, F.col("text_id") == F.col("node"), "left") \
         .select("content", F.coalesce("label", "text_id").alias("class_id"))
     return signed.select("id", "content").join(classes, "content", "left") \
