@@ -14,81 +14,181 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import WordCache, kept, saved
 
-WORDS = 1 << 13  # words share this many vectors, by hash
 SIZE = 64
 ONES = 4  # entries of an index vector that aren't 0
+COMMON = 1 << 20  # words that are at least one in so many are looked up in memory
+HELD = 100_000  # words whose contexts a task adds up before it sends them
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
 def _known() -> WordCache:
-    return WordCache(lambda word: xxhash.xxh64_intdigest(word) % WORDS)
+    return WordCache(lambda word: xxhash.xxh64_intdigest(word))
 
 
-def _places() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the entries of each word's index vector."""
-    random = np.random.default_rng(1)
-    return random.integers(0, SIZE, (WORDS, ONES)), random.choice([-1, 1], (WORDS, ONES))
+def _places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs of the entries of each word's index vector, from the word's hash."""
+    bits = words.view(np.uint64)[:, None] >> np.arange(0, 7 * ONES, 7, dtype=np.uint64)
+    return (bits % np.uint64(SIZE)).astype(np.int64), 1 - 2 * (bits >> np.uint64(6) & np.uint64(1)).astype(np.int64)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     known = kept(_known).__getitem__
     lists = [list(map(known, _TOKEN.findall(text.as_py() or ""))) for text in texts]
     sizes = np.array([len(x) for x in lists], np.int64)
-    return np.fromiter((w for x in lists for w in x), np.int64, sizes.sum()), sizes
+    return np.fromiter((w for x in lists for w in x), np.uint64, sizes.sum()).view(np.int64), sizes
 
 
-def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+def _rows(table: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in table], pa.binary())
+
+
+def _packed(table: np.ndarray) -> pa.Array:
+    """Rows of whole numbers, each in one, two or eight bytes a number: most words are rare and have small sums."""
+    most = np.abs(table).max(1, initial=0)
+    rows = [row.tobytes() for row in table.astype("<i1")]
+    for i in np.flatnonzero(most > 127):
+        rows[i] = table[i].astype("<i2" if most[i] < 1 << 15 else "<i8").tobytes()
+    return pa.array(rows, pa.binary())
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    """The rows that :func:`_packed` or :func:`_rows` made."""
+    rows, table = column.to_pylist(), np.zeros((len(column), SIZE + 1))
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+    for kind in ("<i1", "<i2", "<f4", "<i8"):
+        at = np.flatnonzero(sizes == (SIZE + 1) * np.dtype(kind).itemsize)
+        table[at] = np.frombuffer(b"".join([rows[i] for i in at]), kind).reshape(-1, SIZE + 1)
+    return table
+
+
+def _vectors(words: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Each word's context at length 1, plus its index vector; then a 1, so that sums of vectors count their words."""
+    context = sums[:, :SIZE]
+    table = np.column_stack([context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1), np.ones(len(words))])
+    places, signs = _places(words)
+    np.add.at(table, (np.arange(len(words))[:, None], places), signs / ONES ** 0.5)
+    return table
+
+
+def _contexts(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and for each the sum of its neighbours' index vectors and how often it occurs."""
+    found, at, counts = np.unique(words, return_inverse=True, return_counts=True)
+    places, signs = _places(found)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    same = doc[1:] == doc[:-1]
+    left, right = at[:-1][same], at[1:][same]
+    total = np.zeros(len(found) * SIZE)
+    for i in range(ONES):
+        for word, near in ((left, right), (right, left)):
+            total += np.bincount(word * SIZE + places[near, i], signs[near, i], len(total))
+    return found, np.column_stack([total.reshape(-1, SIZE).astype(np.int32), counts.astype(np.int32)])
+
+
+def _added(parts: Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]) -> Iterator[tuple[list, np.ndarray]]:
+    """The id and the sum of each key, for parts (keys, ids, vectors) that come in order of their keys."""
+    last, ids, sums = None, [], np.empty((0, SIZE + 1))
+    for key, id_, table in parts:
+        if not len(key):
+            continue
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        new, more = id_.take(pa.array(first)).to_pylist(), np.add.reduceat(table, first)
+        if key[0] == last:
+            more[0] += sums[0]
+        else:
+            new, more = ids + new, np.concatenate([sums, more])
+        if len(new) > 1:
+            yield new[:-1], more[:-1]
+        last, ids, sums = key[-1], new[-1:], more[-1:]
+    if ids:
+        yield ids, sums
+
+
+def _in_order(rows: DataFrame, key: str, *then: str) -> DataFrame:
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, key).sortWithinPartitions(key, *then)
+
+
+def word_vectors(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Learn a vector for each word from its neighbours in all documents.
 
     Each word has a sparse random index vector. A word's context is the sum of the
     index vectors next to it, over the whole corpus; its vector is that sum at
-    length 1, plus the word's own index vector. Tasks add up their part before
-    the shuffle, and the result has a fixed size.
+    length 1, plus the word's own index vector. Returns ``word`` (its hash), ``n`` (how often it
+    occurs) and ``context``, the packed sum, which takes less room than the vector that follows from it.
     """
-    names = [f"v{i}" for i in range(SIZE)]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = _places()
-        total = np.zeros(WORDS * SIZE)
+        words, table = np.empty(0, np.int64), np.empty((0, SIZE + 1), np.int32)
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                words, sizes = _words(batch.column(0).slice(start, 1000))
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                same = doc[1:] == doc[:-1]
-                left, right = words[:-1][same], words[1:][same]
-                for i in range(ONES):
-                    for word, near in ((left, right), (right, left)):
-                        total += np.bincount(word * SIZE + places[near, i], signs[near, i], WORDS * SIZE)
-        table = total.reshape(WORDS, SIZE).astype(np.int64)
-        rows = np.flatnonzero(table.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, np.ascontiguousarray(table[rows].T))],
-                                         ["word", *names])
-
-    sums = docs.select(text_col).mapInArrow(count, ", ".join(f"{n} long" for n in ["word", *names])) \
-        .groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-    vectors = np.zeros((WORDS, SIZE))
-    vectors[sums["word"].to_numpy(int)] = sums[names].to_numpy(float)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-    places, signs = _places()
-    np.add.at(vectors, (np.arange(WORDS)[:, None], places), signs / ONES ** 0.5)
-    return vectors.astype(np.float32)
-
-
-def document_vectors(docs: DataFrame, vectors: np.ndarray, id_col: str = "doc_id",
+                new, more = _contexts(*_words(batch.column(0).slice(start, 1000)))
+                both = np.union1d(words, new)
+                total = np.zeros((len(both), SIZE + 1), np.int32)
+                total[np.searchsorted(both, words)] = table
+                total[np.searchsorted(both, new)] += more
+                words, table = both, total
+                if len(words) > HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(words), _packed(table)], ["word", "context"])
+                    words, table = words[:0], table[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(words), _packed(table)], ["word", "context"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, sums in _added((b.column(0).to_numpy(), b.column(0), _unpacked(b.column(1))) for b in batches):
+            sums = sums.astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(sums[:, SIZE]), _packed(sums)],
+                                             ["word", "n", "context"])
+
+    contexts = docs.select(text_col).mapInArrow(count, "word long, context binary")
+    return saved(_in_order(contexts, "word").mapInArrow(finish, "word long, n long, context binary"), "quality-words")
+
+
+def document_vectors(docs: DataFrame, vectors: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The mean vector of each whole text's words; zeros for a text without words."""
+    """The mean vector of each whole text's words; zeros for a text without words.
+
+    Most of a text are common words, whose vectors every task holds; the number of those is
+    limited by their share of the corpus. The others, counted for each text, are joined with their vectors.
+    """
+    total = vectors.agg(F.sum("n")).first()[0] or 0
+    common = vectors.filter(F.col("n") * COMMON >= total).select("word", "context").toPandas().sort_values("word")
+    keys = np.append(common["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    table = _vectors(keys[:-1], _unpacked(pa.array(common["context"], pa.binary()))).astype("<f4")
+
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                words, sizes = _words(part.column(1))
-                ends = np.cumsum(sizes)
-                rows = [vectors[words[e - n:e]].mean(0, dtype=np.float64).astype("<f4").tobytes() if n
-                        else bytes(4 * SIZE) for n, e in zip(sizes, ends, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.binary())], ["doc_id", "vector"])
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col) \
-        .mapInArrow(pool, "doc_id long, vector binary")
+                words, sizes = _words(part.column(2))
+                at = np.searchsorted(keys[:-1], words)
+                known, ends = keys[at] == words, np.cumsum(sizes)
+                known &= at < len(table)
+                sums, others = np.zeros((len(part), SIZE + 1), "<f4"), []
+                for i, (n, e) in enumerate(zip(sizes, ends, strict=True)):
+                    here = known[e - n:e]
+                    sums[i] = table[at[e - n:e][here]].sum(0, dtype=np.float64)
+                    rare, times = np.unique(words[e - n:e][~here], return_counts=True)
+                    others.append(list(zip(rare.tolist(), times.tolist(), strict=True)))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _rows(sums),
+                                                  pa.array(others, pa.map_(pa.int64(), pa.int64()))],
+                                                 ["row", "id", "vector", "others"])
+
+    def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+            for batch in batches:
+                table, word = _unpacked(batch.column(3)), batch.column(4)
+                rare = np.flatnonzero(word.is_valid().to_numpy(zero_copy_only=False))
+                table[rare] = _vectors(word.drop_null().to_numpy(), table[rare])
+                yield batch.column(0).to_numpy(), batch.column(1), table * batch.column(2).to_numpy()[:, None]
+
+        for ids, sums in _added(parts()):
+            means = sums[:, :SIZE] / np.maximum(sums[:, SIZE:], 1)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), _rows(means.astype("<f4"))], ["doc_id", "vector"])
+
+    pooled = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text_col)
+                   .mapInArrow(pool, "row long, id long, vector binary, others map<long,long>"), "quality-common")
+    others = pooled.select("row", "id", F.explode("others").alias("word", "times")).join(vectors.drop("n"), "word")
+    each = pooled.select("row", "id", F.lit(1).cast("long").alias("times"), "vector", F.lit(None).cast("long").alias("word")) \
+        .union(others.select("row", "id", "times", "context", "word"))
+    return _in_order(each, "row", "word").mapInArrow(mean, "doc_id long, vector binary")
 
 
 class Network:
