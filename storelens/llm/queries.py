@@ -5,14 +5,19 @@ Each function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import (language, mixing, near_copies, neighbours, packing, quality, repeats, search,
-                           secrets, token_files)
-from storelens.llm.common import documents, new_path
+from storelens.llm import (codebooks, language, mixing, near_copies, neighbours, packing, quality, repeats, search,
+                           secrets, token_files, url_filter)
+from storelens.llm.common import documents, new_path, saved
+from storelens.llm.url_labels import url_labels
+
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
+             ("net/fr/", "block")]
 
 
 def tokenizer_file(name: str) -> str:
@@ -91,3 +96,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def related_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match every fiftieth one best by BM25."""
     return search.search(documents(spark, root), F.col("doc_id") % 50 == 0)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which web pages to allow or block, by their addresses."""
+    model = url_filter.learn(spark.createDataFrame(url_labels(), "url string, label int").coalesce(1))
+    return url_filter.judge(spark.read.parquet(f"{root}/pages.parquet"), model, URL_RULES)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings as 16 codebook entries each, with the error that this costs every vector and label."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    books = codebooks.learn(vectors)
+    code = codebooks.encoder(books)(F.col("embedding").cast("array<float>")).alias("_code")
+    codes = saved(vectors.filter(codebooks.finite(F.col("embedding"))).select("vec_id", "label", code)
+                  .select("vec_id", "label", F.lower(F.hex("_code.code")).alias("code"), "_code.error"), "vector-codes")
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("_label"))) \
+        .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
