@@ -108,6 +108,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_member_updates_merge": stream_members.stream_member_updates_merge,
     "stream_daily_category_sales": stream_sales.stream_daily_category_sales,
     "cashier_void_rates": tills.cashier_void_rates,
+    "till_utilisation": tills.till_utilisation,
 }
 
 

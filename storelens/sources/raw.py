@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.sources.schemas import RAW_SCHEMAS
+from storelens.sources.schemas import RAW_SCHEMAS, SPECIAL_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +19,7 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw feed with its declared schema (unknown names: file schema)."""
     reader = spark.read
-    schema = RAW_SCHEMAS.get(name)
+    schema = RAW_SCHEMAS.get(name, SPECIAL_SCHEMAS.get(name))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))

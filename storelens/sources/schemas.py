@@ -78,6 +78,16 @@ FEEDBACK = _struct(
     ("store_id", _I), ("submitted_at", _TS), ("score", _I), ("lang", _S),
     ("comment", _S))
 
+STOCK_MOVEMENTS = _struct(
+    ("movement_id", _L), ("store_id", _I), ("product_id", _L), ("movement_type", _S),
+    ("quantity", _I), ("reason", _S), ("moved_at", _TS), ("recorded_at", _TS))
+
+TILL_RECEIPTS = _struct(("receipt_id", _L), ("till_id", _L))
+
+TILL_SHIFTS = _struct(
+    ("shift_id", _L), ("till_id", _L), ("store_id", _I), ("signed_on_at", _TS),
+    ("signed_off_at", _TS))
+
 # The raw tables of the retail feeds, in the order reports list them.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "stores": STORES,
@@ -92,3 +102,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "stock_snapshots": STOCK_SNAPSHOTS,
     "feedback": FEEDBACK,
 }
+
+# Feeds of single reports, which the data-quality reports don't cover.
+SPECIAL_SCHEMAS: dict[str, T.StructType] = {
+    "stock_movements": STOCK_MOVEMENTS,
+    "till_receipts": TILL_RECEIPTS,
+    "till_shifts": TILL_SHIFTS,
+}

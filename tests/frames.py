@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["stores", "fx_rates", "store_targets", "products", "members", "member_updates",
-          "receipts", "receipt_lines", "site_hits", "stock_snapshots", "feedback"]
+          "receipts", "receipt_lines", "site_hits", "stock_snapshots", "feedback",
+          "stock_movements", "till_receipts", "till_shifts"]
 
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:
