@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import (basket, facts, incremental, members, models, quality,
+from storelens.plans import (basket, facts, incremental, members, models, pricing, quality,
                              sales_reports as sales, stock, tills, web)
 from storelens.streaming import members as stream_members
 from storelens.streaming import receipts as stream_receipts
@@ -109,6 +109,13 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_daily_category_sales": stream_sales.stream_daily_category_sales,
     "cashier_void_rates": tills.cashier_void_rates,
     "till_utilisation": tills.till_utilisation,
+    "member_tier_revenue": members.member_tier_revenue,
+    "stock_shrinkage": stock.stock_shrinkage,
+    "stockout_lost_sales": stock.stockout_lost_sales,
+    "search_to_purchase": web.search_to_purchase,
+    "price_change_effect": pricing.price_change_effect,
+    "revenue_first_vs_final": sales.revenue_first_vs_final,
+    "store_peer_benchmark": sales.store_peer_benchmark,
 }
 
 

@@ -1,4 +1,4 @@
-"""Joins: star joins and as-of lookups by day."""
+"""Joins: star joins and as-of lookups by day or exact time."""
 
 from __future__ import annotations
 
@@ -64,3 +64,24 @@ def asof_by_day(left: DataFrame, left_date: str, daily: DataFrame,
     drop = (["_d", "_d_start", "_o_start"] + [f"_d_{v}" for v in values]
             + [f"_o_{v}" for v in values] + [f"_dk_{b}" for b in by] + [f"_ok_{b}" for b in by])
     return out.drop(*drop)
+
+
+def asof_by_time(left: DataFrame, versions: DataFrame, by: str, at: str, start: str, end: str,
+                 values: list[str]) -> DataFrame:
+    """Attach to each left row the ``values`` of the version that is valid at its time ``at``.
+
+    A version holds from ``start`` until just before ``end``, or for good if ``end`` is null. Versions of one
+    key must not overlap; empty ones are ignored. Rows and versions of a key share one time line,
+    on which each row looks back to the last version before it, so that rows and versions are never paired.
+    Rows without a key or version get nulls. Rows without a key are spread over many groups.
+    """
+    lasting = versions.filter(F.col(end).isNull() | (F.col(end) > F.col(start)))
+    line = left.select(F.col(by).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_kind"), F.struct(*left.columns).alias("_row")) \
+        .unionByName(lasting.filter(F.col(by).isNotNull()).select(
+            F.col(by).alias("_key"), F.col(start).alias("_at"), F.lit(0).alias("_kind"),
+            F.struct(F.col(end).alias("_end"), *values).alias("_version")), allowMissingColumns=True)
+    spread = F.when(F.col("_key").isNull(), F.pmod(F.xxhash64("_at"), F.lit(4096)))
+    w = Window.partitionBy("_key", spread).orderBy("_at", "_kind")
+    found = line.withColumn("_last", F.last("_version", ignorenulls=True).over(w)).filter("_kind = 1")
+    valid = F.col("_last._end").isNull() | (F.col("_at") < F.col("_last._end"))
+    return found.select("_row.*", *[F.when(valid, F.col(f"_last.{v}")).alias(v) for v in values])

@@ -14,9 +14,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import MONEY, month_start, months_between_starts, ratio
+from storelens.functions.columns import (MONEY, MONEY_SUM, UNITS_SUM, month_start, months_between_starts, ratio,
+                                         sum_money)
 from storelens.functions.text import name_key
 from storelens.operators.dedupe import distinct_by
+from storelens.operators.joins import asof_by_time
 from storelens.operators.stats import exact_quantiles
 from storelens.session import checkpoint_dir
 from storelens.plans.facts import receipt_totals, sales_rows
@@ -146,6 +148,23 @@ def write_member_history(spark: SparkSession, root: str, out: str,
     return write_table(member_history_scd2(spark, root), out, mode=mode)
 
 
+def member_tier_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per loyalty tier, each sale under the tier that its member held when buying.
+
+    Sales of shoppers without a card, and those before joining or after an erasure, have a null tier, so the
+    tiers of a month add up to its revenue. Receipts are summed up before their tier is looked up.
+    """
+    t = Tables(spark, root)
+    receipts = sales_rows(spark, root, products=False).groupBy("receipt_id", "member_id", "opened_at", "sale_date") \
+        .agg(F.sum("eur_value").alias("eur"), F.sum("quantity").alias("units"))
+    tiers = member_history_from(t.members, t.member_updates) \
+        .select("member_id", F.lower(strip_edges("tier")).alias("tier"), "valid_from", "valid_to")
+    held = asof_by_time(receipts, tiers, "member_id", "opened_at", "valid_from", "valid_to", ["tier"])
+    return held.groupBy(month_start("sale_date").alias("month_start"), "tier").agg(
+        F.coalesce(sum_money("eur"), F.lit(0).cast(MONEY_SUM)).alias("revenue_eur"), F.count(F.lit(1)).alias("receipts"),
+        F.count_distinct("member_id").alias("members"), F.sum("units").cast(UNITS_SUM).alias("units"))
+
+
 # ---------------------------------------------------------------- identity
 def member_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Map every member to one person: equal e-mail and equal normalised name."""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import (MONEY_SUM, UNITS_SUM, iso_weekday, money,
+from storelens.functions.columns import (MONEY_SUM, UNITS_SUM, iso_weekday, line_value, money,
                                          month_start, quarter_start, ratio, sum_money,
                                          week_start)
 from storelens.operators.aggregates import (fill_calendar, histogram_bins, pivot_counts,
@@ -22,6 +22,7 @@ from storelens.operators.aggregates import (fill_calendar, histogram_bins, pivot
 from storelens.operators.dedupe import distinct_by
 from storelens.operators.ranking import global_rank
 from storelens.plans.facts import completed_receipts, receipt_totals, sales_rows
+from storelens.sources.fx import with_rate
 from storelens.sources.raw import Tables
 
 
@@ -546,3 +547,56 @@ def nps_by_store_month(spark: SparkSession, root: str) -> DataFrame:
                       .alias("passives"), "detractors",
                       (F.lit(100.0) * (F.col("promoters") - F.col("detractors"))
                        / F.col("responses")).alias("nps"))
+
+
+# ------------------------------------------------------------ late data, peers
+def revenue_first_vs_final(spark: SparkSession, root: str) -> DataFrame:
+    """How far each store's daily revenue, as known at six the next morning, was from its final value.
+
+    One grouping per line keeps both its latest version and the latest one that had arrived by
+    then, so the first state of the tables is never rebuilt as a second set of sales rows.
+    """
+    t = Tables(spark, root)
+    heads = completed_receipts(t.receipts).join(
+        distinct_by(t.receipts.select("receipt_id", F.col("loaded_at").alias("_head_at")), ["receipt_id"]), "receipt_id")
+    cutoff = F.timestamp_add("HOUR", F.lit(30), F.col("sale_date").cast("timestamp_ntz"))
+    version = F.struct("quantity", "unit_price", "discount_amount")
+    early = F.greatest("loaded_at", "_head_at") <= cutoff
+    lines = t.receipt_lines.join(heads.select("receipt_id", "store_id", "sale_date", "currency", "_head_at"), "receipt_id") \
+        .groupBy("receipt_id", "line_no", "store_id", "sale_date", "currency").agg(
+            F.max_by(version, "loaded_at").alias("final"),
+            F.max_by(version, F.when(early, F.col("loaded_at"))).alias("first"))
+    rated = with_rate(lines, t.fx_rates, "sale_date", "currency")
+
+    def eur(state: str):
+        local = line_value(f"{state}.quantity", f"{state}.unit_price", f"{state}.discount_amount")
+        return F.sum(money(local * F.col("eur_per_unit")))
+
+    receipts = rated.groupBy("receipt_id", "store_id", "sale_date").agg(
+        eur("first").alias("first"), eur("final").alias("final"), (F.count("first") == 0).alias("late"),
+        F.count_if(F.col("first") != F.col("final")).alias("corrected"))
+
+    def total(c: str):
+        return F.coalesce(sum_money(c), F.lit(0).cast(MONEY_SUM)).alias(f"{c}_eur")
+
+    change = (F.col("final_eur") - F.col("first_eur")).cast(MONEY_SUM)
+    return receipts.groupBy("store_id", "sale_date").agg(
+        total("first"), total("final"), F.count_if("late").alias("late_receipts"),
+        F.sum("corrected").alias("corrected_lines")) \
+        .select("store_id", "sale_date", "first_eur", "final_eur", change.alias("change_eur"),
+                ratio(change, "final_eur").alias("change_rate"), "late_receipts", "corrected_lines")
+
+
+def store_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's monthly KPIs as z-scores against the stores of its format and sales region."""
+    monthly = daily_store_kpis_from(sales_rows(spark, root, products=False).withColumn("sale_date", month_start("sale_date")))
+    kpis = ["revenue_eur", "receipts", "members", "units", "return_lines", "avg_basket_eur"]
+    stores = Tables(spark, root).stores.select("store_id", "format", "sales_region")
+    long = monthly.join(stores, "store_id").withColumnRenamed("sale_date", "month_start") \
+        .select("month_start", "store_id", "format", "sales_region", *[F.col(k).cast("double") for k in kpis]) \
+        .unpivot(["month_start", "store_id", "format", "sales_region"], kpis, "kpi", "value")
+    peers = Window.partitionBy("month_start", "format", "sales_region", "kpi")
+    differ = F.min("value").over(peers) < F.max("value").over(peers)
+    score = (F.col("value") - F.col("peer_mean")) / F.stddev_samp("value").over(peers)
+    return long.withColumn("peers", F.count("value").over(peers)).withColumn("peer_mean", F.avg("value").over(peers)) \
+        .select("month_start", "store_id", "kpi", "value", "peers", "peer_mean", F.when(differ, score).alias("z_score"))

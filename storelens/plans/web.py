@@ -193,6 +193,28 @@ def _heavy_hitter_summary(capacity: int):
     return run
 
 
+def search_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Per search term: sessions that searched it, then viewed a product, then confirmed an order.
+
+    One window per session tells each hit which product hit comes next; an order follows if the session's last
+    confirmation comes after that one. So all terms of a session are followed at once.
+    """
+    hits = session_numbers(_hits(spark, root), "visitor_id", "occurred_at", "hit_id")
+    session = Window.partitionBy("visitor_id", "session_no")
+    order = session.orderBy("occurred_at", "hit_id")
+    page = F.col("page_type")
+    seen = hits.withColumn("_no", F.row_number().over(order)) \
+        .withColumn("_product", F.min(F.when(page == "product", F.col("_no"))).over(order.rowsBetween(1, Window.unboundedFollowing))) \
+        .withColumn("_ordered", F.max(F.when(page == "confirmation", F.col("_no"))).over(session))
+    searches = seen.filter((page == "search") & F.col("search_term").isNotNull())
+    per_session = searches.groupBy("visitor_id", "session_no", "search_term").agg(
+        F.count(F.lit(1)).alias("searches"), F.min_by("_product", "_no").alias("_product"), F.first("_ordered").alias("_ordered"))
+    return per_session.groupBy("search_term").agg(
+        F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("sessions"), F.count("_product").alias("viewed"),
+        F.count_if(F.col("_ordered") > F.col("_product")).alias("ordered")) \
+        .withColumn("view_rate", ratio("viewed", "sessions")).withColumn("order_rate", ratio("ordered", "sessions"))
+
+
 def frequent_search_terms_approx(spark: SparkSession, root: str, support: float = 0.005,
                                  error: float = 0.001) -> DataFrame:
     """Heavy-hitter search terms from mergeable bounded-size summaries (one pass).
