@@ -16,6 +16,7 @@ from storelens.plans import (basket, facts, incremental, members, models, pricin
 from storelens.streaming import members as stream_members
 from storelens.streaming import receipts as stream_receipts
 from storelens.streaming import sales as stream_sales
+from storelens.streaming import stock as stream_stock
 from storelens.streaming import web as stream_web
 from storelens.sources import fx, loaders
 
@@ -107,6 +108,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_abandoned_checkout_alerts": stream_web.stream_abandoned_checkout_alerts,
     "stream_member_updates_merge": stream_members.stream_member_updates_merge,
     "stream_daily_category_sales": stream_sales.stream_daily_category_sales,
+    "stream_stock_position": stream_stock.stream_stock_position,
     "cashier_void_rates": tills.cashier_void_rates,
     "till_utilisation": tills.till_utilisation,
     "member_tier_revenue": members.member_tier_revenue,

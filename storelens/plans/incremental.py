@@ -5,9 +5,9 @@ order. Each day's deliveries are reduced to the latest version per
 (receipt_id, line_no) and written to the state folder's partition
 ``load_day=<day>`` with dynamic overwrite, so rerunning a day rewrites the
 same files. After the partitions of a run are written, a high-water mark
-file records the latest processed ``loaded_at``. A restarted job takes up
-every day with later deliveries, the mark's own day included: a day that
-came in parts is merged whole.
+file records the latest processed ``loaded_at``. A restarted job takes up the
+mark's own day again and every later one: further deliveries of that day may
+carry the very time of the mark, and a day is always merged whole.
 
 The line table is the latest version per key over all processed days, split
 into good lines and the quarantine with the rules of the full load.
@@ -67,7 +67,7 @@ def merge_days(spark: SparkSession, feed: DataFrame, state: str,
 def run_incremental_merge(spark: SparkSession, feed: DataFrame, state: str,
                           days_per_run: int = 1, max_runs: int | None = None,
                           until: dt.date | None = None) -> dt.datetime | None:
-    """Process load days with deliveries after the high-water mark, ``days_per_run`` at a time.
+    """Process the load days from the high-water mark's on, ``days_per_run`` at a time.
 
     Merging several days in one run gives the same table as merging them one
     by one, because a later ``loaded_at`` always replaces an earlier one.
@@ -76,7 +76,7 @@ def run_incremental_merge(spark: SparkSession, feed: DataFrame, state: str,
     hwm = read_high_water_mark(spark, state)
     pending = feed.groupBy(F.to_date("loaded_at").alias("d")).agg(F.max("loaded_at").alias("last"))
     if hwm is not None:
-        pending = pending.filter(F.col("last") > F.lit(hwm.isoformat()).cast("timestamp_ntz"))
+        pending = pending.filter(F.col("d") >= F.lit(hwm.date()))
     if until is not None:
         pending = pending.filter(F.col("d") <= F.lit(until))
     # One row per calendar day: the schedule, not the data.

@@ -1,9 +1,8 @@
 """Streaming receipt ingest and live store traffic.
 
-Receipts arrive as Parquet files in ``loaded_at`` order. Repeated deliveries
-are identical rows (same ``loaded_at``), so Spark's watermark-bounded
-streaming deduplication drops them while keeping only a few days of keys in
-state.
+Receipts arrive as Parquet files in ``loaded_at`` order, some of them more than
+once. The ingest keeps the ids it has seen in Spark's streaming state, so each
+receipt is stored once, however late it is delivered again.
 """
 
 from __future__ import annotations
@@ -24,9 +23,9 @@ def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, ou
                          max_files_per_trigger: int | None = None):
     """Ingest receipt headers into ``out/table`` and ``out/quarantine``.
 
-    A delivery that is repeated in a later batch is stored again; readers drop it.
+    Each ``receipt_id`` is stored once, in whatever batches it arrives.
     """
-    stores = stores.select("store_id").distinct().cache()
+    stores = stores.select("store_id").distinct()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = receipts_with_reasons(batch, stores).persist()
@@ -34,8 +33,8 @@ def start_receipt_ingest(spark: SparkSession, source: str, stores: DataFrame, ou
         write_batch(rows.filter("reason IS NOT NULL"), f"{out}/quarantine", batch_id)
         rows.unpersist()
 
-    writer = read_feed_stream(spark, source, RECEIPTS, max_files_per_trigger).writeStream \
-        .option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    new = read_feed_stream(spark, source, RECEIPTS, max_files_per_trigger).dropDuplicates(["receipt_id"])
+    writer = new.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -46,7 +45,7 @@ def read_receipt_table(spark: SparkSession, out: str, quarantine: bool = False)
     df = read_written(spark, f"{out}/{'quarantine' if quarantine else 'table'}",
                       f"{raw}, sale_date date, reason string")
     cols = RECEIPT_COLUMNS + (["reason"] if quarantine else [])
-    return df.dropDuplicates(["receipt_id"]).select(*cols)
+    return df.select(*cols)
 
 
 def stream_receipt_ingest(spark: SparkSession, root: str) -> DataFrame:

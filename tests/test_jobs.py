@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.plans import basket, facts, incremental, members, web
 from storelens.sources import loaders
@@ -38,6 +39,16 @@ def test_incremental_merge_survives_stops_and_reruns(spark, data_dir, scratch_di
     assert _rows(merged, cols) == _rows(once, cols)
 
 
+def test_incremental_merge_keeps_later_deliveries_of_one_load_time(spark, data_dir, scratch_dir):
+    lines = read_raw(spark, f"{data_dir}/odd", "receipt_lines").withColumn("loaded_at", F.expr("timestamp_ntz'2024-03-01 02:00:00'"))
+    state = f"{scratch_dir}/lines-merge"
+    incremental.run_incremental_merge(spark, lines.filter("receipt_id % 3 = 0"), state)
+    incremental.run_incremental_merge(spark, lines, state)
+    stored = spark.read.parquet(f"{state}/lines")
+    keys = ["receipt_id", "line_no"]
+    assert stored.count() == stored.select(keys).distinct().count() == lines.select(keys).distinct().count()
+
+
 def test_erasure_leaves_no_personal_data_of_erased_members(spark, data_dir, scratch_dir):
     written = members.apply_erasure(spark, f"{data_dir}/odd", f"{scratch_dir}/erased")
     table = {name: spark.read.parquet(path) for name, path in written.items()}

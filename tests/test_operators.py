@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from storelens.operators.aggregates import fill_calendar, histogram_bins, top_n
 from storelens.operators.dedupe import latest_per_key
 from storelens.operators.graph import bipartite_components
+from storelens.operators.intervals import HOUR, levels, split_at_hours
+from storelens.operators.joins import asof_by_time
 from storelens.operators.ranking import global_rank
 from storelens.operators.sessions import session_numbers
 from storelens.operators.stats import exact_median, exact_quantiles, linear_fit
@@ -150,3 +152,29 @@ def test_fill_calendar_and_histogram(spark):
     h = spark.createDataFrame([(x,) for x in [-5, 0, 9, 10, 19, 20, 100]], "x int")
     got = {r["bin"]: r["count"] for r in histogram_bins(h, "x", 0, 20, 10).collect()}
     assert got == {-1: 1, 0: 2, 1: 2, 2: 2}
+
+
+def test_levels_of_overlapping_periods_at_every_moment(spark):
+    dice = random.Random(4)
+    starts = [(g, a, a + dice.randrange(1, 9), dice.randrange(3)) for g in "xy" for a in (dice.randrange(30) for _ in range(12))]
+    found = {}
+    for r in levels(spark.createDataFrame(starts, "g string, start long, end long, n int"), ["g"], ["n"]).collect():
+        found |= {(r.g, t): r.n for t in range(r.start, r.end)}
+    for g in "xy":
+        for t in range(40):
+            assert found.get((g, t), 0) == sum(n for h, a, b, n in starts if h == g and a <= t < b)
+
+
+def test_split_at_hours_keeps_the_whole_period(spark):
+    rows = split_at_hours(spark.createDataFrame([(HOUR - 5, 2 * HOUR), (7, 8), (-3, 2)], "start long, end long")).collect()
+    assert sorted(map(tuple, rows)) == [(-3, 0, -1), (0, 2, 0), (7, 8, 0), (HOUR - 5, HOUR, 0), (HOUR, 2 * HOUR, 1)]
+
+
+def test_asof_by_time_takes_the_valid_version(spark):
+    left = spark.createDataFrame([(k, t, t) for k in (1, 2, None) for t in (0, 5, 9, 10, 20)], "k int, t int, end int")
+    versions = spark.createDataFrame([(1, 5, 10, "a"), (1, 10, 10, "empty"), (1, 10, None, "b"), (2, 0, 6, "c"), (None, 0, None, "d")],
+                                     "k int, since int, until int, v string")
+    found = {(r.k, r.t): r.v for r in asof_by_time(left, versions, "k", "t", "since", "until", ["v"]).collect()}
+    assert found == {(1, 0): None, (1, 5): "a", (1, 9): "a", (1, 10): "b", (1, 20): "b",
+                     (2, 0): "c", (2, 5): "c", (2, 9): None, (2, 10): None, (2, 20): None,
+                     **{(None, t): None for t in (0, 5, 9, 10, 20)}}

@@ -8,6 +8,7 @@ from storelens.sources import loaders
 from storelens.sources.raw import read_raw
 from storelens.streaming import receipts as stream_receipts
 from storelens.streaming import sales as stream_sales
+from storelens.streaming import stock as stream_stock
 from storelens.streaming import web as stream_web
 from storelens.streaming.common import read_batches
 
@@ -53,6 +54,8 @@ def test_receipt_streams_survive_batching_and_restart(spark, data_dir, scratch_d
     run()
 
     ingested = stream_receipts.read_receipt_table(spark, out)
+    stored = read_batches(spark, f"{out}/table").count() + read_batches(spark, f"{out}/quarantine").count()
+    assert stored == raw.select("receipt_id").distinct().count() < raw.count()
     assert _rows(ingested) == _rows(loaders.load_receipts(spark, root))
     once = stream_receipts.stream_store_traffic_15min(spark, root)
     assert _rows(stream_receipts.read_store_traffic(spark, tout)) == _rows(once)
@@ -105,3 +108,28 @@ def test_each_checkout_alert_is_sent_once_and_not_early(spark, data_dir, scratch
     due = {r["hit_id"] for r in stream_web.read_abandoned_checkout_alerts(spark, out).collect()
            if (last - r["checkout_at"]).total_seconds() >= 1800}
     assert due <= {r["hit_id"] for r in sent}
+
+
+def test_stock_position_with_feeds_in_any_order_and_a_restart(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    out, sales = f"{scratch_dir}/positions", f"{scratch_dir}/changes"
+
+    def land(table, part, parts=3):
+        rows = read_raw(spark, root, table)
+        rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == part).coalesce(1).write.mode("append") \
+            .parquet(f"{scratch_dir}/{table}")
+
+    def run():
+        stream_stock.start_sales_changes(spark, f"{scratch_dir}/receipts", f"{scratch_dir}/receipt_lines", sales,
+                                         f"{scratch_dir}/sales-checkpoint").awaitTermination()
+        stream_stock.start_stock_position(spark, sales, f"{scratch_dir}/stock_movements", f"{scratch_dir}/stock_snapshots",
+                                          out, f"{scratch_dir}/checkpoint").awaitTermination()
+
+    # Repeated rows fall into one part, but corrections, recounts, receipts and lines come in any order.
+    for parts in [(2, 0, 1, 1), (0, 1, 2, 0), (1, 2, 0, 2)]:
+        for table, part in zip(["receipts", "receipt_lines", "stock_movements", "stock_snapshots"], parts, strict=True):
+            land(table, part)
+        run()
+    land("stock_movements", 1)  # a whole delivery comes again
+    run()
+    assert _rows(stream_stock.read_stock_position(spark, out)) == _rows(stream_stock.stream_stock_position(spark, root))
