@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import (basket, facts, incremental, members, models, pricing, quality,
-                             sales_reports as sales, stock, tills, web)
+                             sales_reports as sales, star_schema, stock, themes, tills, web)
 from storelens.streaming import members as stream_members
 from storelens.streaming import receipts as stream_receipts
 from storelens.streaming import sales as stream_sales
@@ -111,6 +111,12 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_stock_position": stream_stock.stream_stock_position,
     "cashier_void_rates": tills.cashier_void_rates,
     "till_utilisation": tills.till_utilisation,
+    "stock_ageing": stock.stock_ageing,
+    "recall_contact_list": stock.recall_contact_list,
+    "revenue_change_drivers": sales.revenue_change_drivers,
+    "publish_star_schema": star_schema.publish_star_schema,
+    "member_data_export": members.member_data_export,
+    "comment_themes": themes.comment_themes,
     "member_tier_revenue": members.member_tier_revenue,
     "stock_shrinkage": stock.stock_shrinkage,
     "stockout_lost_sales": stock.stockout_lost_sales,

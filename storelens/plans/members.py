@@ -22,7 +22,7 @@ from storelens.operators.joins import asof_by_time
 from storelens.operators.stats import exact_quantiles
 from storelens.session import checkpoint_dir
 from storelens.plans.facts import receipt_totals, sales_rows
-from storelens.sources.loaders import strip_edges
+from storelens.sources.loaders import latest_lines, strip_edges
 from storelens.sources.raw import Tables
 
 TRACKED = ["tier", "home_store_id", "marketing_opt_in"]
@@ -433,3 +433,43 @@ def apply_erasure(spark: SparkSession, root: str, out_root: str,
     out["members"] = write_table(member_current_upsert(spark, root), f"{out_root}/members", mode=mode)
     out["erasure_log"] = write_table(member_erasure(spark, root), f"{out_root}/erasure_log", mode=mode)
     return out
+
+
+# ------------------------------------------------------------ data requests
+def member_data_export(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document per member with everything held about them; erased members have none.
+
+    ``document`` has the fields ``member``, ``changes``, ``receipts`` (each with its ``lines``), ``hits`` and ``feedback``, with the
+    columns of the source tables. Repeated deliveries appear once. All feeds meet in one grouping by member.
+    """
+    t = Tables(spark, root)
+    lines = latest_lines(t.receipt_lines)
+    lines = lines.groupBy("receipt_id").agg(F.collect_list(F.struct(*lines.columns)).alias("lines"))
+    receipts = distinct_by(t.receipts.filter("member_id is not null"), ["receipt_id"]).join(lines, "receipt_id", "left") \
+        .withColumn("lines", F.coalesce("lines", F.array()))
+    feeds = {"changes": distinct_by(t.member_updates, ["change_id"]), "receipts": receipts,
+             "hits": distinct_by(t.site_hits, ["hit_id"]), "feedback": t.feedback}
+    rows = None
+    for name, feed in feeds.items():
+        part = feed.filter("member_id is not null").select("member_id", F.struct(*feed.columns).alias(name))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    held = rows.groupBy("member_id").agg(*[F.collect_list(name).alias(name) for name in feeds])
+    erased = t.member_updates.filter("op = 'erase'").select("member_id")
+    members = t.members.select("member_id", F.struct(*t.members.columns).alias("member")).join(erased, "member_id", "left_anti")
+
+    def number(items: Column, name: str) -> Column:
+        return F.coalesce(F.size(items), F.lit(0)).cast("long").alias(name)
+
+    full = members.join(held, "member_id", "left")
+    sold = F.aggregate("receipts", F.lit(0), lambda n, r: n + F.size(r["lines"]))
+    lists = [F.coalesce(F.col(name), F.array()).alias(name) for name in feeds]
+    return full.select("member_id", "member", *lists).select(
+        "member_id", number(F.col("changes"), "changes"), number(F.col("receipts"), "receipts"), sold.cast("long").alias("lines"),
+        number(F.col("hits"), "hits"), number(F.col("feedback"), "answers"),
+        F.to_json(F.struct("member", *feeds)).alias("document"))
+
+
+def write_member_documents(documents: DataFrame, out: str, mode: str = "errorifexists") -> str:
+    """Write the documents of :func:`member_data_export` as JSON files, one document a line."""
+    documents.select("document").write.mode(mode).text(out)
+    return out

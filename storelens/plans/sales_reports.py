@@ -600,3 +600,36 @@ def store_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     score = (F.col("value") - F.col("peer_mean")) / F.stddev_samp("value").over(peers)
     return long.withColumn("peers", F.count("value").over(peers)).withColumn("peer_mean", F.avg("value").over(peers)) \
         .select("month_start", "store_id", "kpi", "value", "peers", "peer_mean", F.when(differ, score).alias("z_score"))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's yearly revenue change, split into volume, mix, price, exchange rates, new and dropped products.
+
+    Products are compared per currency. Those with sales in both years carry the first four effects: more or
+    fewer units at the old average value, a shift towards dearer or cheaper products, other prices, and other
+    rates. Every product's year is sent both to its own comparison and to the next year's, so one grouping pairs them.
+    """
+    items = sales_rows(spark, root).filter(F.col("eur_value").isNotNull()) \
+        .groupBy(F.year("sale_date").alias("year"), "category", "product_id", "currency").agg(
+            F.sum("quantity").alias("q"), F.sum("local_value").alias("v"), F.sum("eur_value").alias("e"))
+    both = items.withColumn("old", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("year", F.col("year") + F.col("old"))
+    pairs = both.groupBy("year", "category", "product_id", "currency").agg(*[
+        F.coalesce(F.sum(F.when(F.col("old") == old, F.col(c).cast("double"))), F.lit(0.0)).alias(f"{c}{1 - old}")
+        for c in "qve" for old in (0, 1)])
+    matched = F.expr("q0 > 0 and v0 > 0 and e0 > 0 and q1 > 0 and v1 > 0 and e1 > 0")
+
+    def total(value: str, where=matched):
+        return F.coalesce(F.sum(F.when(where, F.expr(value))), F.lit(0.0))
+
+    sums = pairs.groupBy("year", "category").agg(
+        F.sum("e0").alias("previous_eur"), F.sum("e1").alias("revenue_eur"), total("e0").alias("_e0"), total("q0").alias("_q0"),
+        total("q1").alias("_q1"), total("q1 * e0 / q0").alias("_mix"), total("(v1 - q1 * v0 / q0) * e0 / v0").alias("price_eur"),
+        total("e1 - v1 * e0 / v0").alias("fx_eur"), total("e1", ~matched).alias("new_eur"), total("-e0", ~matched).alias("lost_eur"))
+    scaled = F.coalesce(F.try_divide(F.col("_e0") * F.col("_q1"), F.col("_q0")), F.lit(0.0))
+    # Years are compared only if both have sales; there are as many rows here as years.
+    years = items.select("year").distinct()
+    known = years.join(years.select((F.col("year") + 1).alias("year")), "year", "left_semi")
+    effects = sums.withColumn("volume_eur", scaled - F.col("_e0")).withColumn("mix_eur", F.col("_mix") - scaled)
+    return effects.join(known, "year", "left_semi").select("year", "category", *[
+        F.round(f"{c}_eur", 2).cast(MONEY_SUM).alias(f"{c}_eur")
+        for c in ("previous", "revenue", "volume", "mix", "price", "fx", "new", "lost")])
