@@ -53,15 +53,15 @@ def top_n(df: DataFrame, by: list[str], order_by: list[Column], n: int,
 def fill_calendar(df: DataFrame, by: list[str], day: str) -> DataFrame:
     """One row per group and calendar day from the group's first to last day.
 
-    Rows missing from ``df`` get null measures and ``_present = false``. The
-    calendar is generated per group from its span (no cross join) and its
-    size grows with days x groups, not with the facts behind ``df``.
+    ``df`` has one row per group and day. Each row also stands for the days up to the group's next
+    one, so the calendar grows out of one pass over ``df``. Days missing from it get null
+    measures and ``_present = false``.
     """
-    span = df.groupBy(*by).agg(F.min(day).alias("_d0"), F.max(day).alias("_d1"))
-    grid = span.select(*by, F.explode(F.sequence("_d0", "_d1")).alias(day))
-    present = df.withColumn("_present", F.lit(True))
-    out = grid.join(present, [*by, day], "left")
-    return out.withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
+    nxt = F.lead(day).over(Window.partitionBy(*by).orderBy(day))
+    days = F.sequence(day, F.coalesce(F.date_sub(nxt, 1), F.col(day)))
+    out = df.withColumn("_days", days).withColumn("_day", F.explode("_days")).withColumn("_present", F.col("_day") == F.col(day))
+    measures = [F.when(F.col("_present"), F.col(c)).alias(c) for c in df.columns if c not in (*by, day)]
+    return out.select(*by, F.col("_day").alias(day), *measures, "_present")
 
 
 def histogram_bins(df: DataFrame, col: str, lo: int, hi: int, width: int,

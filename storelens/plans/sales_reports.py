@@ -256,19 +256,18 @@ def promo_uplift(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("promo", F.upper(F.trim(F.col("promo_code")))) \
         .withColumn("promo", F.when(F.col("promo") == "", None).otherwise(F.col("promo"))) \
         .withColumn("week", week_start("sale_date"))
-    on = rows.filter(F.col("promo").isNotNull())
-    base = rows.filter(F.col("promo").isNull()).groupBy("product_id").agg(
-        (F.sum("quantity").cast("double") / F.count_distinct("week")).alias("rate"))
-    promo = on.groupBy("promo").agg(
-        F.count_distinct("week").alias("promo_weeks"),
-        F.count_distinct("product_id").alias("products"),
-        F.sum("quantity").cast(UNITS_SUM).alias("promo_units"))
-    pairs = on.select("promo", "product_id").distinct().join(base, "product_id", "left") \
-        .groupBy("promo").agg(F.coalesce(F.sum("rate"), F.lit(0.0)).alias("base_weekly_units"))
-    j = promo.join(pairs, "promo")
+    weekly = rows.groupBy("product_id", "promo", "week").agg(F.sum("quantity").alias("units"))
+    # Off promotion: a product's mean units in the weeks in which it sold so. It counts once per promotion.
+    product = Window.partitionBy("product_id")
+    off = F.col("promo").isNull()
+    rate = ratio(F.sum(F.when(off, F.col("units"))).over(product), F.count_if(off).over(product))
+    first = F.row_number().over(Window.partitionBy("product_id", "promo").orderBy("week")) == 1
+    per = weekly.withColumn("_rate", F.when(first, rate)).filter(~off).groupBy("promo").agg(
+        F.count_distinct("week").alias("promo_weeks"), F.count_distinct("product_id").alias("products"),
+        F.sum("units").cast(UNITS_SUM).alias("promo_units"),
+        F.coalesce(F.sum("_rate"), F.lit(0.0)).alias("base_weekly_units"))
     uplift = ratio(F.col("promo_units") / F.col("promo_weeks"), F.col("base_weekly_units")) - 1
-    return j.select("promo", "promo_weeks", "products", "promo_units", "base_weekly_units",
-                    uplift.alias("uplift"))
+    return per.withColumn("uplift", uplift)
 
 
 def return_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -440,11 +439,10 @@ def price_elasticity(spark: SparkSession, root: str, min_months: int = 6) -> Dat
              F.sum(F.col("quantity") * F.col("unit_price")).alias("_pq"),
              F.count(F.lit(1)).alias("_lines"))
     monthly = monthly.withColumn("avg_price", F.col("_pq").cast("double") / F.col("units"))
-    cur = monthly.groupBy("product_id", "currency").agg(F.sum("_lines").alias("_n"))
+    # The currency in which most of a product's lines were sold.
+    monthly = monthly.withColumn("_n", F.sum("_lines").over(Window.partitionBy("product_id", "currency")))
     w = Window.partitionBy("product_id").orderBy(F.col("_n").desc(), F.col("currency").asc())
-    main = cur.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("product_id",
-                                                                                 "currency")
-    m = monthly.join(main, ["product_id", "currency"])
+    m = monthly.withColumn("_main", F.first("currency").over(w)).filter(F.col("currency") == F.col("_main"))
     x, y = F.log(F.col("avg_price")), F.log(F.col("units").cast("double"))
     fit = m.groupBy("product_id", "currency").agg(
         F.count(F.lit(1)).alias("months"),

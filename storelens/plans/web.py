@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,28 +170,6 @@ def top_search_terms(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
                  n).select("month_start", "rank", "search_term", "searches", "visitors")
 
 
-def _heavy_hitter_summary(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly, added to the running summary, and
-    the summary is cut back by subtracting its (capacity+1)-th largest
-    counter. Counts never exceed the truth and undercount by at most
-    rows / (capacity + 1).
-    """
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["search_term"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"search_term": summary.index.astype(str),
-                            "searches_approx": summary.values.astype("int64")})
-    return run
-
-
 def search_to_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Per search term: sessions that searched it, then viewed a product, then confirmed an order.
 
@@ -216,24 +193,18 @@ def search_to_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_search_terms_approx(spark: SparkSession, root: str, support: float = 0.005,
-                                 error: float = 0.001) -> DataFrame:
-    """Heavy-hitter search terms from mergeable bounded-size summaries (one pass).
+                                 error: float = 0.001, tracked: int = 1 << 16) -> DataFrame:
+    """Heavy-hitter search terms from one mergeable summary of bounded size, in one pass.
 
-    Each partition keeps at most ``2 / error`` counters; summing the
-    partition summaries undercounts any term by at most ``error / 2`` of all
-    searches. Terms whose estimate reaches ``support - error`` of all
-    searches are reported, which includes every term above ``support`` and
+    The summary follows ``tracked`` terms, which keeps each estimate within 3.5 / ``tracked`` of all searches. Terms whose
+    estimate reaches ``support - error`` of all searches are reported: every term above ``support``, and
     none below half of it.
     """
-    s = _hits(spark, root).filter((F.col("page_type") == "search")
-                                  & F.col("search_term").isNotNull()).select("search_term")
-    capacity = int(math.ceil(2 / error))
-    partial = s.mapInPandas(_heavy_hitter_summary(capacity),
-                            "search_term string, searches_approx bigint")
-    merged = partial.groupBy("search_term").agg(
-        F.sum("searches_approx").cast("bigint").alias("searches_approx"))
-    n = s.agg(F.count(F.lit(1))).scalar()
-    return merged.filter(F.col("searches_approx") >= n * F.lit(support - error))
+    searches = _hits(spark, root).filter((F.col("page_type") == "search") & F.col("search_term").isNotNull())
+    found = searches.agg(F.count(F.lit(1)).alias("n"),
+                         F.expr(f"approx_top_k(search_term, {math.ceil(1 / (support - error))}, {tracked})").alias("terms"))
+    return found.select("n", F.inline("terms").alias("search_term", "searches_approx")) \
+        .filter(F.col("searches_approx") >= F.col("n") * F.lit(support - error)).select("search_term", "searches_approx")
 
 
 def distinct_visitors_approx(spark: SparkSession, root: str, lg_entries: int = 14) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storelens.operators.dedupe import latest_per_key
 from storelens.operators.joins import asof_by_day, day_intervals_to_days
 from storelens.sources.raw import read_raw
+from storelens.sources.sinks import write_table
 
 PERIOD_START = dt.date(2023, 1, 1)
 PERIOD_END = dt.date(2025, 12, 31)
@@ -74,3 +75,8 @@ def fx_rates_daily_from(fx: DataFrame, start: dt.date = PERIOD_START,
 def fx_rates_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily rate table for 2023-01-01 .. 2025-12-31 from the raw rate feed."""
     return fx_rates_daily_from(read_raw(spark, root, "fx_rates"))
+
+
+def write_fx_rates_daily(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> str:
+    """Write the daily rate table; it is small, with one row per currency and day."""
+    return write_table(fx_rates_daily(spark, root), out, mode=mode)
