@@ -12,27 +12,32 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BLOCK = 4096
+PASSAGE = 256  # characters
 
 
 def learn(docs: DataFrame, samples: int = 512, dictionary_bytes: int = 1 << 17, id_col: str = "doc_id",
           text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Build a compression dictionary for each language of the labelled ``docs``.
 
-    It holds the openings of at most ``samples`` documents, ``dictionary_bytes`` in all; the
-    hash of their ids chooses them. Documents without text or language teach
-    nothing.
+    It holds passages from at most ``samples`` documents, chosen by a hash. Each document gives one passage from anywhere in
+    its text, then each a second one, and so on, until the dictionary has ``dictionary_bytes``. So a language with
+    few documents learns from their whole texts. Documents without text or language teach nothing.
     """
-    each = dictionary_bytes // samples
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")) \
-        .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"),
-                F.lower(F.substring(text_col, 1, each)).alias("passage"))
-    rows = known.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= samples) \
-        .orderBy("lang", "_n").collect()
+        .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = known.select("lang", "key").withColumn("_n", turn).filter(F.col("_n") <= samples)
+    cut = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0))
+    mixed = F.array_sort(F.transform(cut, lambda passage, i: F.struct(F.xxhash64("key", i).alias("place"), passage.alias("passage"))))
+    order = Window.partitionBy("lang").orderBy("turn", "key", "part.place")
+    rows = known.join(chosen, ["lang", "key"], "left_semi").select("lang", "key", F.posexplode(mixed).alias("turn", "part")) \
+        .withColumn("_upto", F.sum(F.octet_length("part.passage")).over(order.rowsBetween(Window.unboundedPreceding, -1))) \
+        .filter(F.coalesce("_upto", F.lit(0)) < dictionary_bytes).orderBy("lang", "turn", "key", "part.place") \
+        .select("lang", "part.passage").collect()
     passages: dict[str, list[str]] = {}
     for row in rows:
         passages.setdefault(row["lang"], []).append(row["passage"])
-    return {lang: "\n".join(x).encode()[-dictionary_bytes:] for lang, x in sorted(passages.items())}
+    return {lang: "\n".join(x).encode()[:dictionary_bytes] for lang, x in sorted(passages.items())}
 
 
 class Classifier:

@@ -43,9 +43,12 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix(documents(spark, root)).drop("source")
 
 
-def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Where credentials stand in each document, and a fingerprint of the main kinds."""
-    found = secrets.scan(documents(spark, root), new_path(spark, "secret-ledger"))
+def secret_spans(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Where credentials stand in each document, and a fingerprint of the main kinds.
+
+    Name the folder of a lasting ``ledger`` to scan only texts that it doesn't know yet.
+    """
+    found = secrets.scan(documents(spark, root), ledger or new_path(spark, "secret-ledger"))
     main = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
 
     def told(spans: Column) -> Column:

@@ -96,7 +96,7 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id
     """Find the ``k`` best other documents for the text of every row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``; ties go to the smaller id. All
-    distinct words of a query count. Each shard finds its own best by the document
+    distinct words of a query count once, also if several rows share its id. Each shard finds its own best by the document
     frequencies and mean length of the whole corpus, so the merged result is exact.
     Documents that share no word with a query aren't found, and neither are those without an id.
     """
@@ -133,7 +133,7 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id
     idf = F.log1p((F.lit(n or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     path = new_path(spark, "search-queries")
     source.filter("ask").select("id", "text").mapInPandas(words, "query_id long, term long").join(held, "term") \
-        .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("idf")))).alias("words")) \
+        .groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("term", idf.alias("idf")))).alias("words")) \
         .select("query_id", "words.term", "words.idf").write.parquet(path)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
