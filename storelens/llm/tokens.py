@@ -10,6 +10,13 @@ from storelens.llm.common import WordCache, kept
 # Byte-level tokenizers write bytes that don't print as characters from 256 on.
 _PRINTED = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
 _BYTES = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+_WRITTEN = [_BYTES.get(b, chr(b)) for b in range(256)]
+
+
+def _byte_text(letters: str) -> str:
+    """Letters as byte-level tokenizers write them; those of ASCII stay."""
+    return letters if letters.isascii() else "".join([_WRITTEN[b] for b in letters.encode()])
+
 
 # Where white space runs together, a tokenizer may join it into one token.
 _RUN = re.compile(r"\s\s(?:\s|\Z)")
@@ -32,12 +39,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.normal = self.tokenizer.model, self.tokenizer.normalizer is not None
         self.first = WordCache(self.whole, 100_000)
         self.later = WordCache(self.word, 1_000_000)
         # What stands before a word after a space; None if the tokenizer isn't byte-level.
         (sample, _), *_ = self.pieces(" aé") or [("", None)]
-        self.lead = sample[:-3] if sample.endswith("a" + "é".encode().decode("latin-1").translate(_BYTES)) else None
-
+        self.lead = sample[:-3] if sample.endswith(_byte_text("aé")) else None
         self.lower = self.pieces("A")[:1] == self.pieces("a")[:1]
 
     def pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
@@ -51,12 +58,12 @@ class Encoder:
         stop after them is another piece.
         """
         if self.lead is not None:
-            if word[-1:] in (",", ".") and word[:-1].isalpha():
+            if word.isalpha():
+                if word.isascii() or not self.normal:
+                    piece = self.lead + _byte_text(word.lower() if self.lower else word)
+                    return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+            elif word[-1:] in (",", ".") and word[:-1].isalpha():
                 return self.later[word[:-1]] + self.first[word[-1]]
-            if word.isalpha() and (word.isascii() or not self.tokenizer.normalizer):
-                letters = word.lower() if self.lower else word
-                piece = self.lead + letters.encode().decode("latin-1").translate(_BYTES)
-                return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
         return self.whole(word if word[:1] == "\n" else f" {word}")
 
     def whole(self, text: str) -> bytes:
