@@ -30,7 +30,8 @@ def learn(docs: DataFrame, samples: int = 512, dictionary_bytes: int = 1 << 17,
     cut = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0))
     mixed = F.array_sort(F.transform(cut, lambda passage, i: F.struct(F.xxhash64("key", i).alias("place"), passage.alias("passage"))))
     order = Window.partitionBy("lang").orderBy("turn", "key", "part.place")
-    rows = known.join(chosen, ["lang", "key"], "left_semi").select("lang", "key", F.posexplode(mixed).alias("turn", "part")) \
+    # The chosen keys, at most ``samples`` a language, go to the texts, which stay where they are.
+    rows = known.join(F.broadcast(chosen), ["lang", "key"], "left_semi").select("lang", "key", F.posexplode(mixed).alias("turn", "part")) \
         .withColumn("_upto", F.sum(F.octet_length("part.passage")).over(order.rowsBetween(Window.unboundedPreceding, -1))) \
         .filter(F.coalesce("_upto", F.lit(0)) < dictionary_bytes).orderBy("lang", "turn", "key", "part.place") \
         .select("lang", "part.passage").collect()
