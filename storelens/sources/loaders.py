@@ -81,7 +81,11 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def lines_with_reasons(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
-    valid = latest_lines(lines)
+    return valid_lines_with_reasons(latest_lines(lines), receipts, products)
+
+
+def valid_lines_with_reasons(valid: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each line's value, sale date and, if it belongs in the quarantine, the reason; ``valid`` has one row per line."""
     heads = distinct_by(receipts.select("receipt_id"), ["receipt_id"]) \
         .withColumnRenamed("receipt_id", "_head")
     known = products.select(F.col("product_id").alias("_known_product"))

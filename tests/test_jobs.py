@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from storelens.plans import basket, facts, incremental, members, web
 from storelens.sources import loaders
 from storelens.sources.raw import read_raw
+from storelens.sources.schemas import RECEIPT_LINES
 
 
 def _rows(df, cols):
@@ -44,11 +46,38 @@ def test_incremental_merge_keeps_later_deliveries_of_one_load_time(spark, data_d
     state = f"{scratch_dir}/lines-merge"
     incremental.run_incremental_merge(spark, lines.filter("receipt_id % 3 = 0"), state)
     incremental.run_incremental_merge(spark, lines, state)
-    stored = spark.read.parquet(f"{state}/lines")
+    stored = incremental.merged_lines(spark, state)
     keys = ["receipt_id", "line_no"]
     assert stored.count() == stored.select(keys).distinct().count() == lines.select(keys).distinct().count()
 
 
+def test_incremental_merge_rewrites_only_touched_slices_and_ignores_unfinished_runs(spark, scratch_dir):
+    def delivery(*rows):
+        return spark.createDataFrame(rows, "receipt_id long, line_no int, quantity int, loaded_at string").select(*[
+            (F.col(f.name) if f.name in ("receipt_id", "line_no", "quantity", "loaded_at") else F.lit(None))
+            .cast(f.dataType).alias(f.name) for f in RECEIPT_LINES])
+
+    def stored():
+        return sorted(tuple(r) for r in incremental.merged_lines(spark, state)
+                      .select("receipt_id", "line_no", F.col("quantity").cast("int")).collect())
+
+    state = f"{scratch_dir}/lines-merge"
+    first = delivery((1, 1, 5, "2024-03-01 02:00:00"), (1, 1, 5, "2024-03-01 02:00:00"), (25, 1, 7, "2024-03-01 02:00:00"))
+    incremental.run_incremental_merge(spark, first, state, slice_receipts=10)
+    assert stored() == [(1, 1, 5), (25, 1, 7)]
+    # What a run left that stopped before it finished is not read, and the next run replaces it.
+    first.limit(1).withColumn("slice", F.lit(0)).write.partitionBy("slice").parquet(f"{state}/lines/run=2")
+    assert stored() == [(1, 1, 5), (25, 1, 7)]
+    corrected = delivery((25, 1, 6, "2024-03-04 02:00:00"), (26, 1, 1, "2024-03-04 02:00:00"))
+    incremental.run_incremental_merge(spark, first.union(corrected).filter("loaded_at > '2024-03-02'"), state, slice_receipts=10)
+    assert stored() == [(1, 1, 5), (25, 1, 6), (26, 1, 1)]
+    runs = incremental.finished_runs(spark, state).select("run", "slice").collect()
+    assert sorted(tuple(r) for r in runs) == [(1, 0), (1, 2), (2, 2)]
+    # An older version that arrives again changes nothing.
+    incremental.merge_days(spark, first, state, [dt.date(2024, 3, 1)], slice_receipts=10)
+    assert stored() == [(1, 1, 5), (25, 1, 6), (26, 1, 1)]
+
+
 def test_erasure_leaves_no_personal_data_of_erased_members(spark, data_dir, scratch_dir):
     written = members.apply_erasure(spark, f"{data_dir}/odd", f"{scratch_dir}/erased")
     table = {name: spark.read.parquet(path) for name, path in written.items()}
