@@ -1,14 +1,16 @@
 """Streaming merge of the member change feed into the member table.
 
-Changes arrive in ``received_at`` order but must apply in ``changed_at``
-order. Each micro-batch stores its new changes (once per change_id) and
-re-folds the complete change history of the members it touched, so a late
-change lands in its place in event order; replaying a batch rewrites the
-same rows.
+Changes arrive in ``received_at`` order but must apply in ``changed_at`` order. A member's changes are few and
+are kept in keyed state. Each micro-batch gets all changes so far of the members it touches and folds them anew, so
+a late change lands in its place in event order. Replaying a batch rewrites the same rows.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,35 +20,32 @@ from storelens.sources.schemas import MEMBER_UPDATES
 from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
                                         read_feed_stream, run_to_end, write_batch)
 
-BUCKETS = 64
+TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _follow_member(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep a member's changes, one for each change_id, and return them all."""
+    changes = json.loads(state.get[0]) if state.exists else {}
+    for frame in frames:
+        changes |= dict(zip(frame["change_id"].astype(str), frame["change"], strict=True))
+    state.update((json.dumps(changes),))
+    yield pd.DataFrame({"change": list(changes.values())})
 
 
 def start_member_updates_merge(spark: SparkSession, source: str, members: DataFrame, out: str,
                                checkpoint: str, available_now: bool = True,
                                max_files_per_trigger: int | None = None):
     """Merge the change feed at ``source`` into ``members``; results go under ``out``."""
-    bucket = F.pmod(F.col("member_id"), F.lit(BUCKETS)).cast("int")
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        ch = cached = applicable_changes(batch, members).withColumn("bucket", bucket).persist()
-        buckets = [r[0] for r in ch.select("bucket").distinct().collect()]
-        prior = read_batches(spark, f"{out}/changes", before=batch_id)
-        if prior is not None:
-            ch = ch.join(prior.filter(F.col("bucket").isin(buckets)).select("change_id"),
-                         "change_id", "left_anti")
-        write_batch(ch, f"{out}/changes", batch_id, ["bucket"])
-        stored = read_batches(spark, f"{out}/changes", before=batch_id + 1)
-        if stored is None:  # no change of a known member so far
-            return
-        touched = ch.select("member_id", "bucket").distinct()
-        history = stored.filter(F.col("bucket").isin(buckets)).join(touched, ["member_id", "bucket"], "left_semi") \
-            .drop("batch_id", "bucket")
-        base = members.join(touched.select("member_id"), "member_id", "left_semi")
-        write_batch(fold_changes(base, history), f"{out}/members", batch_id)
-        cached.unpersist()
+        history = batch.select(F.from_json("change", MEMBER_UPDATES, TIMES).alias("c")).select("c.*").persist()
+        base = members.join(history.select("member_id"), "member_id", "left_semi")
+        write_batch(fold_changes(base, applicable_changes(history, members)), f"{out}/members", batch_id)
+        history.unpersist()
 
-    stream = read_feed_stream(spark, source, MEMBER_UPDATES, max_files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    histories = read_feed_stream(spark, source, MEMBER_UPDATES, max_files_per_trigger) \
+        .select("member_id", "change_id", F.to_json(F.struct("*"), TIMES).alias("change")) \
+        .groupBy("member_id").applyInPandasWithState(_follow_member, "change string", "changes string", "append", "NoTimeout")
+    writer = histories.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()

@@ -1,27 +1,44 @@
 """Streaming daily sales per category and currency with retraction of corrected lines.
 
-Line deliveries stream in ``loaded_at`` order against the receipt and
-product tables. Only the latest delivery of a (receipt_id, line_no) counts:
-when a correction arrives, the batch subtracts the earlier version's
-contribution and adds the new one. Each batch writes its line versions, its
-signed deltas and the updated totals of the keys it touched.
+Line deliveries stream in ``loaded_at`` order against the receipt and product tables. Only the latest delivery
+of a (receipt_id, line_no) counts. The latest version of each receipt's lines is kept in keyed state, so a
+correction takes back what the earlier version added without a look at the line history. Each batch adds
+these changes to the totals of the keys it touched.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import line_value
-from storelens.operators.dedupe import latest_per_key
+from storelens.operators.intervals import micros
 from storelens.plans.facts import completed_receipts
 from storelens.sources.raw import read_raw, table_path
 from storelens.sources.schemas import RECEIPT_LINES
 from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
                                         read_feed_stream, read_written, run_to_end, write_batch)
 
-BUCKETS = 64
 KEY = ["sale_date", "category", "currency"]
+CHANGES = "receipt_id long, product_id long, cents long, lines long"
+NO_PRODUCT = -1
+
+
+def _follow_lines(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the latest version of a receipt's lines; return what each delivery adds and takes back."""
+    lines, changes = json.loads(state.get[0]) if state.exists else {}, []
+    for row in (r for frame in frames for r in frame.itertuples(index=False)):
+        old = lines.get(str(row.line_no))
+        if old is None or row.version > old[0]:
+            changes += [(*key, old[1], -old[2], -1)] if old else []
+            changes.append((*key, row.product_id, row.cents, 1))
+            lines[str(row.line_no)] = [row.version, row.product_id, row.cents]
+    state.update((json.dumps(lines),))
+    yield pd.DataFrame(changes, columns=["receipt_id", "product_id", "cents", "lines"])
 
 
 def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataFrame,
@@ -30,59 +47,44 @@ def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataF
                                max_files_per_trigger: int | None = None):
     heads = completed_receipts(receipts).select("receipt_id", "sale_date", "currency")
     cats = products.select("product_id", "category")
-    bucket = F.pmod(F.col("receipt_id"), F.lit(BUCKETS)).cast("int")
-
-    def contribution(lines: DataFrame, sign: int) -> DataFrame:
-        j = lines.join(heads, "receipt_id").join(cats, "product_id", "left")
-        return j.select(*KEY, (F.lit(sign) * line_value()).alias("net_value"),
-                        F.lit(sign).cast("bigint").alias("lines"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = latest_per_key(batch, ["receipt_id", "line_no"], [F.col("loaded_at").desc()]) \
-            .withColumn("bucket", bucket).persist()
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-        prior = read_batches(spark, f"{out}/lines", before=batch_id)
-        old = None
+
+    def add(changes: DataFrame, batch_id: int) -> None:
+        value = F.expr("cents * 0.01BD").cast("decimal(38,2)")
+        delta = changes.join(heads, "receipt_id").join(cats, "product_id", "left") \
+            .groupBy(*KEY).agg(F.sum(value).alias("net_value"), F.sum("lines").alias("lines"))
+        prior = read_batches(spark, f"{out}/totals", before=batch_id)
         if prior is not None:
-            old = latest_per_key(
-                prior.filter(F.col("bucket").isin(buckets))
-                     .join(new.select("receipt_id", "line_no"), ["receipt_id", "line_no"], "left_semi"),
-                ["receipt_id", "line_no"], [F.col("loaded_at").desc()]).drop("batch_id")
-            # A delivery older than the stored version changes nothing.
-            newer = new.join(old.select("receipt_id", "line_no",
-                                        F.col("loaded_at").alias("_old_at")),
-                             ["receipt_id", "line_no"], "left") \
-                .filter(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at"))) \
-                .drop("_old_at")
-            old = old.join(newer.select("receipt_id", "line_no"), ["receipt_id", "line_no"],
-                           "left_semi")
-        else:
-            newer = new
-        write_batch(newer, f"{out}/lines", batch_id, ["bucket"])
-        delta = contribution(newer, 1)
-        if old is not None:
-            delta = delta.unionByName(contribution(old, -1))
-        delta = delta.groupBy(*KEY).agg(F.sum("net_value").alias("net_value"),
-                                        F.sum("lines").alias("lines"))
-        prior_totals = read_batches(spark, f"{out}/totals", before=batch_id)
-        if prior_totals is not None:
-            base = latest_batch_rows(prior_totals, KEY).drop("batch_id")
-            base = base.join(delta.select(*KEY), [base[k].eqNullSafe(delta[k]) for k in KEY],
-                             "left_semi")
+            touched = delta.select(*[F.col(k).alias(f"_{k}") for k in KEY])
+            base = latest_batch_rows(prior, KEY).drop("batch_id") \
+                .join(touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi")
             delta = delta.unionByName(base).groupBy(*KEY).agg(
                 F.sum("net_value").alias("net_value"), F.sum("lines").alias("lines"))
         # Sums widen a decimal; one fixed type keeps all batches' files readable together.
         write_batch(delta.withColumn("net_value", F.col("net_value").cast("decimal(38,2)")),
                     f"{out}/totals", batch_id)
-        new.unpersist()
 
-    stream = read_feed_stream(spark, source, RECEIPT_LINES, max_files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    lines = read_feed_stream(spark, source, RECEIPT_LINES, max_files_per_trigger).select(
+        "receipt_id", "line_no", micros("loaded_at").alias("version"),
+        F.coalesce("product_id", F.lit(NO_PRODUCT)).alias("product_id"),
+        F.coalesce((line_value() * 100).cast("long"), F.lit(0)).alias("cents"))
+    changes = lines.groupBy("receipt_id").applyInPandasWithState(
+        _follow_lines, CHANGES, "lines string", "append", "NoTimeout")
+    # The changes come out of the state once: a batch that uses them twice would run it twice.
+    writer = changes.writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda batch, batch_id: _once(batch, add, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
+def _once(batch: DataFrame, use, batch_id: int) -> None:
+    kept = batch.persist()
+    try:
+        use(kept, batch_id)
+    finally:
+        kept.unpersist()
+
+
 def read_daily_category_sales(spark: SparkSession, out: str) -> DataFrame:
     totals = latest_batch_rows(read_written(
         spark, f"{out}/totals",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from storelens.plans.members import member_current_upsert
 from storelens.sources import loaders
 from storelens.sources.raw import read_raw
+from storelens.streaming import members as stream_members
 from storelens.streaming import receipts as stream_receipts
 from storelens.streaming import sales as stream_sales
 from storelens.streaming import stock as stream_stock
@@ -79,6 +81,19 @@ def test_daily_category_sales_over_several_deliveries_and_a_restart(spark, data_
         == sorted(map(str, once.collect()))
 
 
+def test_member_merge_over_several_deliveries_and_a_restart(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    members = read_raw(spark, root, "members")
+    raw = _timed(read_raw(spark, root, "member_updates"), "received_at")
+    landing, out, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "out", "checkpoint"))
+    for part in (F.col("received_at") < "2024-07-01", F.col("received_at") >= "2024-07-01"):
+        _deliver(raw.filter(part), landing, 2)
+        stream_members.start_member_updates_merge(spark, landing, members, out, checkpoint,
+                                                  max_files_per_trigger=1).awaitTermination()
+    merged = stream_members.read_member_table(spark, members, out)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, member_current_upsert(spark, root).collect()))
+
+
 def test_readers_return_empty_tables_before_the_first_delivery(spark, data_dir, scratch_dir):
     root = f"{data_dir}/odd"
     for empty, full in [
