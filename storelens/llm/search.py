@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from storelens.llm.common import WordCache, kept, new_path, saved
 
 K1, B = 1.2, 0.75
 SHARD, BLOCK = 4096, 64
+QUERIES = 500_000
 _TERM = re.compile(r"\w+")
 INDEX = "docs binary, lengths binary, terms binary, sizes binary, places binary, counts binary"
 
@@ -68,8 +70,11 @@ class Shard:
         self.most = np.maximum.reduceat(self.weights, start) if len(start) else self.weights
         self.first = np.searchsorted(term[start], np.arange(len(sizes) + 1))
 
-    def top(self, query: int, words: np.ndarray, idf: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The best ``k`` documents: only blocks whose bound reaches the k-th score are scored."""
+    def top(self, query: int, words: np.ndarray, idf: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of documents that may be among the best ``k`` and reach ``least``.
+
+        Only blocks whose bound reaches the k-th score so far are scored.
+        """
         at = np.searchsorted(self.terms, words)
         found = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == words) if len(self.terms) else at[:0]
         at, idf = at[found], idf[found]
@@ -77,7 +82,7 @@ class Shard:
         weight = np.repeat(idf, self.first[at + 1] - self.first[at])
         bound = np.bincount(self.block[parts], weight * self.most[parts], len(self.docs) // BLOCK + 1)
         order = np.argsort(-bound, kind="stable")
-        scores, least = np.zeros(len(self.docs)), 0.0
+        scores = np.zeros(len(self.docs))
         for blocks in (order[:4], order[4:]):
             wanted = np.zeros(len(bound), bool)
             wanted[blocks] = bound[blocks] * (1 + 1e-9) >= max(least, 1e-300)
@@ -87,17 +92,32 @@ class Shard:
             scores += np.bincount(self.places[rows], self.weights[rows] * np.repeat(weight[use], end - start), len(scores))
             scores[self.docs == query] = 0
             if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
+                least = max(least, np.partition(scores, -k)[-k])
         hits = np.flatnonzero((scores >= least) & (scores > 0))
-        return sorted(((-scores[i], int(self.docs[i])) for i in hits))[:k]
+        return scores[hits], self.docs[hits]
+
+
+class Best:
+    """The best ``k`` documents so far for each of ``n`` queries, in arrays of a fixed size."""
+
+    def __init__(self, n: int, k: int):
+        self.scores, self.docs = np.zeros((n, k)), np.zeros((n, k), np.int64)
+
+    def add(self, query: int, scores: np.ndarray, docs: np.ndarray) -> None:
+        if len(scores):
+            scores, docs = np.append(self.scores[query], scores), np.append(self.docs[query], docs)
+            best = np.lexsort((docs, -scores))[:self.scores.shape[1]]
+            self.scores[query], self.docs[query] = scores[best], docs[best]
 
 
 def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the ``k`` best other documents for the text of every row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``; ties go to the smaller id. All
-    distinct words of a query count once, also if several rows share its id. Each shard finds its own best by the document
-    frequencies and mean length of the whole corpus, so the merged result is exact.
+    distinct words of a query count once, also if several rows share its id. Documents are scored by the
+    frequencies and mean length of the whole corpus, so the merged result is exact. A task searches several shards
+    and starts each with the k-th scores of those before. Queries take turns in blocks of ``QUERIES``, whose best
+    documents fit in a task's memory.
     Documents that share no word with a query aren't found, and neither are those without an id.
     """
     spark = docs.sparkSession
@@ -132,23 +152,35 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id
     held = index.select("terms", "sizes").mapInPandas(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     idf = F.log1p((F.lit(n or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     path = new_path(spark, "search-queries")
+    blocks = source.filter("ask").count() // QUERIES + 1
     source.filter("ask").select("id", "text").mapInPandas(words, "query_id long, term long").join(held, "term") \
         .groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("term", idf.alias("idf")))).alias("words")) \
-        .select("query_id", "words.term", "words.idf").write.parquet(path)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(path)
+        .select("query_id", "words.term", "words.idf", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")) \
+        .write.partitionBy("block").parquet(path)
+
+    def find(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(f"{path}/block={block}")
+        if system.get_file_info(folder).type == fs.FileType.NotFound:
+            return
+        asked = pads.dataset(folder, filesystem=system, format="parquet")
+        ids = np.sort(asked.to_table(columns=["query_id"])["query_id"].to_numpy())
+        best = Best(len(ids), k)
         for row in (r for batch in batches for r in batch.to_pylist()):
             shard = Shard(row, mean)
-            for queries in pads.dataset(folder, filesystem=system, format="parquet").to_batches(batch_size=256):
-                out = []
-                for query, term, weight in zip(queries["query_id"].to_pylist(), queries["term"], queries["idf"], strict=True):
-                    best = shard.top(query, term.values.to_numpy(), weight.values.to_numpy(), k)
-                    out += [(query, doc, -score) for score, doc in best]
-                if out:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True))), ["query_id", "doc_id", "score"])
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = index.repartition(parts).mapInArrow(find, "query_id long, doc_id long, score double")
+            for queries in asked.to_batches(batch_size=256):
+                places = np.searchsorted(ids, queries["query_id"].to_numpy())
+                for at, term, weight in zip(places, queries["term"], queries["idf"], strict=True):
+                    best.add(at, *shard.top(ids[at], term.values.to_numpy(), weight.values.to_numpy(), k, best.scores[at, -1]))
+        for start in range(0, len(ids), 10_000):
+            query, place = np.nonzero(best.scores[start:start + 10_000])
+            query += start
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (ids[query], best.docs[query, place], best.scores[query, place]))),
+                                             ["query_id", "doc_id", "score"])
+
+    # Few tasks with many shards each: thresholds carry further, and the rows to merge don't grow with the shards.
+    dealt = index.repartition(2 * spark.sparkContext.defaultParallelism)
+    found = reduce(DataFrame.union, [
+        dealt.mapInArrow(lambda batches, block=block: find(batches, block), "query_id long, doc_id long, score double")
+        for block in range(blocks)])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
