@@ -1,17 +1,13 @@
 """Streaming daily sales per category and currency with retraction of corrected lines.
 
 Line deliveries stream in ``loaded_at`` order against the receipt and product tables. Only the latest delivery
-of a (receipt_id, line_no) counts. The latest version of each receipt's lines is kept in keyed state, so a
-correction takes back what the earlier version added without a look at the line history. Each batch adds
-these changes to the totals of the keys it touched.
+of a (receipt_id, line_no) counts. The versions of each receipt's lines are kept in the state of a streaming
+aggregation, so a correction takes back what the earlier version added without a look at the line history. Each
+batch adds these changes to the totals of the keys it touched.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,27 +16,14 @@ from storelens.operators.intervals import micros
 from storelens.plans.facts import completed_receipts
 from storelens.sources.raw import read_raw, table_path
 from storelens.sources.schemas import RECEIPT_LINES
-from storelens.streaming.common import (job_folder, latest_batch_rows, read_batches,
-                                        read_feed_stream, read_written, run_to_end, write_batch)
+from storelens.streaming.common import (follow_versions, job_folder, latest_batch_rows, read_batches, read_feed_stream,
+                                        read_written, run_to_end, state_on_disk, version_changes, write_batch)
 
 KEY = ["sale_date", "category", "currency"]
-CHANGES = "receipt_id long, product_id long, cents long, lines long"
+LINE = ["product_id", "cents"]
 NO_PRODUCT = -1
 
 
-def _follow_lines(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of a receipt's lines; return what each delivery adds and takes back."""
-    lines, changes = json.loads(state.get[0]) if state.exists else {}, []
-    for row in (r for frame in frames for r in frame.itertuples(index=False)):
-        old = lines.get(str(row.line_no))
-        if old is None or row.version > old[0]:
-            changes += [(*key, old[1], -old[2], -1)] if old else []
-            changes.append((*key, row.product_id, row.cents, 1))
-            lines[str(row.line_no)] = [row.version, row.product_id, row.cents]
-    state.update((json.dumps(lines),))
-    yield pd.DataFrame(changes, columns=["receipt_id", "product_id", "cents", "lines"])
-
-
 def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataFrame,
                                products: DataFrame, out: str, checkpoint: str,
                                available_now: bool = True,
@@ -48,41 +31,40 @@ def start_daily_category_sales(spark: SparkSession, source: str, receipts: DataF
     heads = completed_receipts(receipts).select("receipt_id", "sale_date", "currency")
     cats = products.select("product_id", "category")
 
-    def add(changes: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changes = version_changes(batch, "receipt_id", LINE).filter(~F.col("new").eqNullSafe(F.col("old"))) \
+            .select("receipt_id", F.explode(F.array(F.struct("new.*", F.lit(1).alias("lines")),
+                                                    F.struct("old.*", F.lit(-1).alias("lines")))).alias("c")) \
+            .select("receipt_id", "c.product_id", (F.col("c.cents") * F.col("c.lines")).alias("cents"), "c.lines") \
+            .filter("cents is not null")
         value = F.expr("cents * 0.01BD").cast("decimal(38,2)")
         delta = changes.join(heads, "receipt_id").join(cats, "product_id", "left") \
-            .groupBy(*KEY).agg(F.sum(value).alias("net_value"), F.sum("lines").alias("lines"))
-        prior = read_batches(spark, f"{out}/totals", before=batch_id)
-        if prior is not None:
-            touched = delta.select(*[F.col(k).alias(f"_{k}") for k in KEY])
-            base = latest_batch_rows(prior, KEY).drop("batch_id") \
-                .join(touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi")
-            delta = delta.unionByName(base).groupBy(*KEY).agg(
-                F.sum("net_value").alias("net_value"), F.sum("lines").alias("lines"))
-        # Sums widen a decimal; one fixed type keeps all batches' files readable together.
-        write_batch(delta.withColumn("net_value", F.col("net_value").cast("decimal(38,2)")),
-                    f"{out}/totals", batch_id)
+            .groupBy(*KEY).agg(F.sum(value).alias("net_value"), F.sum("lines").alias("lines")).persist()
+        try:
+            totals, prior = delta, read_batches(spark, f"{out}/totals", before=batch_id)
+            if prior is not None:
+                touched = delta.select(*[F.col(k).alias(f"_{k}") for k in KEY])
+                base = latest_batch_rows(prior, KEY).drop("batch_id") \
+                    .join(touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi")
+                totals = delta.unionByName(base).groupBy(*KEY).agg(
+                    F.sum("net_value").alias("net_value"), F.sum("lines").alias("lines"))
+            # Sums widen a decimal; one fixed type keeps all batches' files readable together.
+            write_batch(totals.withColumn("net_value", F.col("net_value").cast("decimal(38,2)")),
+                        f"{out}/totals", batch_id)
+        finally:
+            delta.unpersist()
 
     lines = read_feed_stream(spark, source, RECEIPT_LINES, max_files_per_trigger).select(
         "receipt_id", "line_no", micros("loaded_at").alias("version"),
         F.coalesce("product_id", F.lit(NO_PRODUCT)).alias("product_id"),
         F.coalesce((line_value() * 100).cast("long"), F.lit(0)).alias("cents"))
-    changes = lines.groupBy("receipt_id").applyInPandasWithState(
-        _follow_lines, CHANGES, "lines string", "append", "NoTimeout")
-    # The changes come out of the state once: a batch that uses them twice would run it twice.
-    writer = changes.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda batch, batch_id: _once(batch, add, batch_id))
+    # The changes are summed once: a batch that uses them twice would run the state twice.
+    writer = follow_versions(lines, "receipt_id", LINE).writeStream.outputMode("update") \
+        .option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
-
-
-def _once(batch: DataFrame, use, batch_id: int) -> None:
-    kept = batch.persist()
-    try:
-        use(kept, batch_id)
-    finally:
-        kept.unpersist()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_daily_category_sales(spark: SparkSession, out: str) -> DataFrame:

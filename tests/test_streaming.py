@@ -148,3 +148,17 @@ def test_stock_position_with_feeds_in_any_order_and_a_restart(spark, data_dir, s
     land("stock_movements", 1)  # a whole delivery comes again
     run()
     assert _rows(stream_stock.read_stock_position(spark, out)) == _rows(stream_stock.stream_stock_position(spark, root))
+
+
+def _state_operators(query):
+    query.awaitTermination()
+    return {(o["operatorName"], any("rocksdb" in m for m in o["customMetrics"]))
+            for p in query.recentProgress for o in p["stateOperators"]}
+
+
+def test_category_sales_keep_their_state_in_an_aggregation_on_disk(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    query = stream_sales.start_daily_category_sales(
+        spark, f"{root}/receipt_lines.parquet", read_raw(spark, root, "receipts"), read_raw(spark, root, "products"),
+        f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    assert _state_operators(query) == {("stateStoreSave", True)}
