@@ -162,3 +162,14 @@ def test_category_sales_keep_their_state_in_an_aggregation_on_disk(spark, data_d
         spark, f"{root}/receipt_lines.parquet", read_raw(spark, root, "receipts"), read_raw(spark, root, "products"),
         f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
     assert _state_operators(query) == {("stateStoreSave", True)}
+
+
+def test_stock_streams_keep_their_state_in_an_aggregation_on_disk(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    changes = f"{scratch_dir}/changes"
+    assert _state_operators(stream_stock.start_sales_changes(
+        spark, f"{root}/receipts.parquet", f"{root}/receipt_lines.parquet", changes, f"{scratch_dir}/sales-checkpoint")) \
+        == {("stateStoreSave", True)}
+    assert _state_operators(stream_stock.start_stock_position(
+        spark, changes, f"{root}/stock_movements.parquet", f"{root}/stock_snapshots.parquet", f"{scratch_dir}/stock",
+        f"{scratch_dir}/checkpoint")) == {("stateStoreSave", True)}
