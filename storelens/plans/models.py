@@ -2,9 +2,9 @@
 
 Features are built with DataFrame aggregations and windows over the sales
 fact, so they are computed where the data lies; the estimators are Spark
-ML's distributed ones (k-means, logistic regression, ALS, linear
-regression), whose training passes run as Spark jobs over the partitioned
-feature table. Every model scores its whole population and returns a
+ML's distributed ones (k-means, logistic regression, ALS), whose training
+passes run as Spark jobs over the partitioned feature table, and a linear
+model solved from sums that tasks add up. Every model scores its whole population and returns a
 DataFrame; nothing but fitted coefficients reaches the driver.
 
 Hold-out rows are chosen by a hash of the entity key, not by a random
@@ -16,7 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,8 +29,7 @@ from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, StandardScaler, S
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.ranking import global_rank
@@ -369,113 +372,178 @@ def product_recommendations(spark: SparkSession, root: str, n: int = 10) -> Data
 
 # ---------------------------------------------------------------- demand
 HORIZONS = 4
-DEMAND_FEATURES = ["lag0", "lag1", "lag2", "lag4", "mean4", "mean13", "promo_share",
-                   "weeks_active", "week_sin", "week_cos", "target_december", "horizon",
-                   "category_ix", "format_ix"]
+LAGS = [0, 1, 2, 4]
+MEANS = [4, 13]
+WEEKLY = len(LAGS) + len(MEANS) + 2  # with the promotion share and the weeks since the first sale
+HELD_BACK_UNITS = 1e-4
 
 
-def weekly_history(rows: DataFrame, stores: DataFrame, products: DataFrame,
-                   last_week: dt.date) -> DataFrame:
-    """Units and promotion share per store, product and week, with zero weeks filled in.
+def weekly_units(rows: DataFrame) -> DataFrame:
+    """Units, units on promotion and last sale day per store, product and week with a sale."""
+    units = F.col("quantity").cast("double")
+    return rows.groupBy("store_id", "product_id", week_start("sale_date").alias("week")).agg(
+        F.sum(units).alias("units"),
+        F.sum(F.when(F.col("promo_code").isNotNull(), units).otherwise(0.0)).alias("promo_units"),
+        F.max("sale_date").alias("sale_date"))
 
-    Weeks run from the pair's first week with a sale to ``last_week``, so the
-    table grows with the selling history of each pair, not with the full
-    store x product x calendar grid.
-    """
-    wk = week_start("sale_date")
-    per = rows.filter(F.col("product_id").isNotNull()).groupBy(
-        "store_id", "product_id", wk.alias("week")).agg(
-        F.sum(F.col("quantity").cast("double")).alias("units"),
-        F.sum(F.when(F.col("promo_code").isNotNull(), F.col("quantity").cast("double"))
-              .otherwise(0.0)).alias("_promo_units"))
-    first = per.groupBy("store_id", "product_id").agg(F.min("week").alias("_first"))
-    grid = first.select("store_id", "product_id", F.explode(
-        F.sequence("_first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    g = grid.join(per, ["store_id", "product_id", "week"], "left")
-    dims_p = products.select("product_id", "category")
-    dims_s = stores.select("store_id", "format")
-    return g.join(dims_p, "product_id", "left").join(dims_s, "store_id", "left").select(
-        "store_id", "product_id", "week", F.coalesce("units", F.lit(0.0)).alias("units"),
-        F.coalesce(F.try_divide("_promo_units", "units"), F.lit(0.0)).alias("promo_share"),
-        F.coalesce("category", F.lit("other")).alias("category"),
-        F.coalesce("format", F.lit("unknown")).alias("format"))
-
-
-def demand_features(history: DataFrame) -> DataFrame:
-    """Per store, product and week: lags, moving means, promotion share and horizon rows.
-
-    Each week is expanded into one row per horizon 1..4; the target is the
-    units ``horizon`` weeks later (null beyond the history) and the calendar
-    features describe the target week.
-    """
-    w = Window.partitionBy("store_id", "product_id").orderBy("week")
-    f = history.select(
-        "*",
-        F.coalesce(F.lag("units", 1).over(w), F.lit(0.0)).alias("lag1"),
-        F.coalesce(F.lag("units", 2).over(w), F.lit(0.0)).alias("lag2"),
-        F.coalesce(F.lag("units", 4).over(w), F.lit(0.0)).alias("lag4"),
-        F.avg("units").over(w.rowsBetween(-3, 0)).alias("mean4"),
-        F.avg("units").over(w.rowsBetween(-12, 0)).alias("mean13"),
-        F.row_number().over(w).cast("double").alias("weeks_active"),
-        *[F.lead("units", h).over(w).alias(f"_y{h}") for h in range(1, HORIZONS + 1)])
-    rows = f.select("*", F.explode(F.sequence(F.lit(1), F.lit(HORIZONS))).alias("h"))
-    target = F.date_add("week", F.col("h") * 7)
-    angle = F.lit(2 * math.pi) * F.weekofyear(target) / F.lit(52.18)
-    y = F.element_at(F.array(*[F.col(f"_y{h}") for h in range(1, HORIZONS + 1)]), F.col("h"))
-    return rows.select(
-        "store_id", "product_id", "week", "category", "format", "lag1", "lag2", "lag4",
-        F.col("units").alias("lag0"), "mean4", "mean13", "promo_share", "weeks_active",
-        F.sin(angle).alias("week_sin"), F.cos(angle).alias("week_cos"),
-        (F.month(target) == 12).cast("double").alias("target_december"),
-        F.col("h").cast("double").alias("horizon"), target.alias("target_week"),
-        y.alias("label"))
-
-
-def _demand_pipeline() -> Pipeline:
-    # Linear model on one-hot category and store format plus the numeric
-    # features, fitted by the normal equations: one distributed pass over the
-    # feature table builds the small Gram matrix, however many rows there are.
-    numeric = [c for c in DEMAND_FEATURES if not c.endswith("_ix")]
-    return Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="category_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="format", outputCol="format_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["category_ix", "format_ix"],
-                      outputCols=["category_oh", "format_oh"], handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + ["category_oh", "format_oh"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", solver="normal",
-                         regParam=1e-4, elasticNetParam=0.0)])
 
+def selling_histories(weekly: DataFrame, stores: DataFrame, products: DataFrame,
+                      last_week: dt.date) -> DataFrame:
+    """One row per store and product: its weeks with a sale up to ``last_week``, as ``sales``.
 
-def demand_forecast_from(rows: DataFrame, stores: DataFrame, products: DataFrame,
+    Weeks are counted back from ``last_week``. Weeks without a sale take no room here.
+    """
+    ago = (F.datediff(F.lit(last_week), "week") / 7).cast("int")
+    share = F.coalesce(F.try_divide("promo_units", "units"), F.lit(0.0))
+    pairs = weekly.filter(F.col("product_id").isNotNull() & (F.col("week") <= F.lit(last_week))) \
+        .groupBy("store_id", "product_id").agg(F.collect_list(F.struct(
+            ago.alias("ago"), "units", share.alias("promo_share"))).alias("sales"))
+    return pairs.join(products.select("product_id", "category"), "product_id", "left") \
+        .join(stores.select("store_id", "format"), "store_id", "left").select(
+        "store_id", "product_id", F.coalesce("category", F.lit("other")).alias("category"),
+        F.coalesce("format", F.lit("unknown")).alias("format"), "sales")
+
+
+def _season(week: dt.date, horizon: int) -> list[float]:
+    """Features of the week that lies ``horizon`` weeks after ``week``, and the horizon itself."""
+    target = week + dt.timedelta(weeks=horizon)
+    angle = 2 * math.pi * target.isocalendar().week / 52.18
+    return [math.sin(angle), math.cos(angle), float(target.month == 12), float(horizon)]
+
+
+class Histories:
+    """Selling histories of some pairs as a matrix with a column per week, the latest last."""
+
+    def __init__(self, batch: pa.RecordBatch, levels: dict[str, list[str]]):
+        sales = batch["sales"]
+        pair = np.repeat(np.arange(len(batch)), pc.list_value_length(sales).to_numpy())
+        ago, units, share = (x.to_numpy(zero_copy_only=False) for x in sales.flatten().flatten())
+        self.weeks = ago.max(initial=0) + 1
+        self.age = np.zeros(len(batch), np.int64)
+        np.maximum.at(self.age, pair, ago + 1)
+        # Empty weeks in front, so that the first weeks can look back too.
+        self.units = np.zeros((max(MEANS) + self.weeks, len(batch)))
+        self.share = np.zeros_like(self.units)
+        self.units[-1 - ago, pair], self.share[-1 - ago, pair] = units, share
+        self.levels = np.column_stack([
+            pc.equal(batch[name], level).to_numpy(zero_copy_only=False)
+            for name, found in levels.items() for level in found]).astype(float)
+
+    def features(self, ago: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs on sale ``ago`` weeks before the last, and a 1, their weekly features and levels."""
+        on = np.flatnonzero(self.age > ago)
+        at, active = len(self.units) - 1 - ago, self.age[on] - ago
+        return on, np.column_stack([
+            np.ones(len(on)), *[self.units[at - k, on] for k in LAGS],
+            *[self.units[at - k + 1:at + 1, on].sum(0) / np.minimum(active, k) for k in MEANS],
+            self.share[at, on], active, self.levels[on]])
+
+    def products(self, last_week: dt.date) -> np.ndarray:
+        """Sums of the products of all features and the target, over pairs, weeks and horizons.
+
+        Horizons differ only in season and target, so each week's products are summed once
+        and then spread over its horizons.
+        """
+        total = 0.0
+        for ago in range(1, self.weeks):
+            on, x = self.features(ago)
+            ahead = range(1, min(ago, HORIZONS) + 1)
+            x = np.column_stack([x, *[self.units[len(self.units) - 1 - ago + h, on] for h in ahead]])
+            sums, n = x.T @ x, x.shape[1] - len(ahead)
+            for h in ahead:
+                season = _season(last_week - dt.timedelta(weeks=ago), h)
+                spread = np.zeros((n + len(season) + 1, x.shape[1]))
+                spread[:n, :n] = np.eye(n)
+                spread[n:-1, 0] = season
+                spread[-1, n + h - 1] = 1
+                total = total + spread @ sums @ spread.T
+        return total
+
+
+def linear_weights(products: np.ndarray, held_back: float = HELD_BACK_UNITS) -> np.ndarray:
+    """Least-squares weights from the summed products of a 1, the features and the target.
+
+    Features and target are standardised first; ``held_back`` keeps the weights of features that
+    always occur together small. The first weight is the level.
+    """
+    n = products[0, 0]
+    mean = products[0, 1:] / n
+    spread = products[1:, 1:] / n - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread), 0))
+    scale[scale <= 1e-9 * np.abs(mean)] = 0
+    used = np.flatnonzero(scale[:-1])
+    weights = np.zeros(len(mean))
+    if scale[-1] > 0:
+        alike = spread / np.outer(np.where(scale > 0, scale, 1), np.where(scale > 0, scale, 1))
+        weights[1 + used] = np.linalg.solve(
+            alike[np.ix_(used, used)] + held_back / scale[-1] * np.eye(len(used)),
+            alike[used, -1]) * scale[-1] / scale[used]
+    weights[0] = mean[-1] - weights[1:] @ mean[:-1]
+    return weights
+
+
+def demand_forecast_from(weekly: DataFrame, stores: DataFrame, products: DataFrame,
                          last_week: dt.date) -> DataFrame:
     """Learned forecast of units 1 to 4 weeks after ``last_week`` per store and product.
 
-    Trains on every week whose target lies within the history and predicts
-    from each pair's features at ``last_week``. The model is linear in the
-    lags, moving means, promotion share, season and horizon, with a level per
-    category and store format; predictions below zero are cut to zero.
+    Trains on every week since a pair's first sale whose target lies within the history, weeks
+    without a sale included, and predicts from each pair's features at ``last_week``. The model is
+    linear in the lags, moving means, promotion share, season and horizon, with a level per
+    category and store format; predictions below zero are cut to zero. Its normal equations need
+    only sums over the weeks. Tasks add those up from the histories, so no table of weeks is built.
     """
-    feats = demand_features(weekly_history(rows, stores, products, last_week)).persist()
+    histories = selling_histories(weekly, stores, products, last_week).persist()
     try:
-        model = _demand_pipeline().fit(feats.filter(F.col("label").isNotNull()))
-        latest = feats.filter(F.col("week") == F.lit(last_week))
-        pred = model.transform(latest)
-        return pred.select(
-            "store_id", "product_id", F.col("target_week").alias("week_start"),
-            F.col("horizon").cast("int").alias("horizon"),
-            F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"),
-            F.col("mean4").alias("recent_mean_units")).checkpoint()
+        levels = {c: sorted(r[0] for r in histories.select(c).distinct().collect())
+                  for c in ("category", "format")}
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(Histories(part, levels).products(last_week) for part in _slices(batches))
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["place", "total"])
+
+        sums = histories.mapInArrow(add, "place int, total double").groupBy("place") \
+            .agg(F.sum("total").alias("total")).orderBy("place").toPandas()["total"].to_numpy()
+        side = math.isqrt(len(sums))
+        weights = linear_weights(sums.reshape(side, side)) if side else None
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _slices(batches):
+                _, x = Histories(part, levels).features(0)
+                for h in range(1, HORIZONS + 1):
+                    units = np.zeros(len(part)) if weights is None else \
+                        x @ weights[:x.shape[1]] + np.dot(_season(last_week, h), weights[x.shape[1]:])
+                    yield pa.RecordBatch.from_arrays(
+                        [part["store_id"], part["product_id"],
+                         pa.array([last_week + dt.timedelta(weeks=h)] * len(part), pa.date32()),
+                         pa.array(np.full(len(part), h, np.int32)), pa.array(np.maximum(units, 0)),
+                         pa.array(x[:, 1 + len(LAGS)])],
+                        ["store_id", "product_id", "week_start", "horizon", "forecast_units",
+                         "recent_mean_units"])
+
+        return histories.mapInArrow(
+            predict, "store_id int, product_id long, week_start date, horizon int, "
+                     "forecast_units double, recent_mean_units double").checkpoint()
     finally:
-        feats.unpersist()
+        histories.unpersist()
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Learned forecast of units per store and product for each of the next four weeks."""
     checkpoint_dir(spark)
     t = Tables(spark, root)
-    rows = sales_rows(spark, root, products=False, eur=False)
-    end = data_end(rows)
-    # Monday of the last week that ended before the data's end.
-    last_full = end - dt.timedelta(days=end.weekday() + 7)
-    complete = rows.filter(F.col("sale_date") < F.lit(last_full + dt.timedelta(days=7)))
-    return demand_forecast_from(complete, t.stores, t.products, last_full)
+    weekly = weekly_units(sales_rows(spark, root, products=False, eur=False)).persist()
+    try:
+        end = data_end(weekly)
+        # Monday of the last week that ended before the data's end.
+        last_full = end - dt.timedelta(days=end.weekday() + 7)
+        return demand_forecast_from(weekly, t.stores, t.products, last_full)
+    finally:
+        weekly.unpersist()

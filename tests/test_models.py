@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from storelens.plans import facts, models
@@ -56,3 +60,48 @@ def test_recommendations_are_ranked_and_distinct(spark, root):
     assert per.size().max() <= 10
     assert not rec.duplicated(["member_id", "product_id"]).any()
     assert not rec.duplicated(["member_id", "rank"]).any()
+
+
+def test_demand_model_equals_least_squares_over_all_weeks(spark):
+    # Sales made up for this test.
+    last, random = dt.date(2024, 3, 4), np.random.default_rng(3)
+    stores = spark.createDataFrame([(1, "city"), (2, None)], "store_id int, format string")
+    products = spark.createDataFrame([(p, "toys" if p % 3 else "food") for p in range(20)], "product_id long, category string")
+    sales = pd.DataFrame([(s, p, last - dt.timedelta(weeks=int(w)), float(random.integers(1, 9)), float(random.integers(0, 2)))
+                          for s in (1, 2) for p in range(20) for w in random.choice(60, 9, replace=False)],
+                         columns=["store_id", "product_id", "week", "units", "promo_units"])
+    weekly = spark.createDataFrame(sales, "store_id int, product_id long, week date, units double, promo_units double")
+    found = models.demand_forecast_from(weekly, stores, products, last).toPandas()
+
+    x, y, asked = [], [], {}
+    for (store, product), own in sales.groupby(["store_id", "product_id"]):
+        weeks = [own.week.min() + dt.timedelta(weeks=i) for i in range((last - own.week.min()).days // 7 + 1)]
+        units = own.set_index("week").units.reindex(weeks, fill_value=0).to_numpy()
+        promo = own.set_index("week").promo_units.reindex(weeks, fill_value=0).to_numpy()
+        for i, week in enumerate(weeks):
+            for h in range(1, 5):
+                target = week + dt.timedelta(weeks=h)
+                angle = 2 * np.pi * target.isocalendar().week / 52.18
+                row = [1, *[units[i - k] if i >= k else 0 for k in (0, 1, 2, 4)], units[max(0, i - 3):i + 1].mean(),
+                       units[max(0, i - 12):i + 1].mean(), promo[i] / units[i] if units[i] else 0, i + 1, np.sin(angle),
+                       np.cos(angle), target.month == 12, h, product % 3 > 0, store == 1]
+                if i + h < len(weeks):
+                    x.append(row)
+                    y.append(units[i + h])
+                elif week == last:
+                    asked[store, product, h] = row
+    weights = np.linalg.lstsq(np.array(x, float), np.array(y), rcond=None)[0]
+    expected = [max(0, np.dot(asked[key], weights)) for key in zip(found.store_id, found.product_id, found.horizon)]
+    assert len(found) == len(asked) == 160
+    assert np.allclose(found.forecast_units, expected, atol=2e-3)
+
+
+def test_weeks_without_sales_take_no_room_in_demand_histories(spark):
+    # One sale made up for this test, 2,000 weeks before the last week.
+    last = dt.date(2024, 3, 4)
+    weekly = spark.createDataFrame([(1, 5, last - dt.timedelta(weeks=2000), 3.0, 0.0)],
+                                   "store_id int, product_id long, week date, units double, promo_units double")
+    stores = spark.createDataFrame([(1, "city")], "store_id int, format string")
+    products = spark.createDataFrame([(5, "toys")], "product_id long, category string")
+    (row,) = models.selling_histories(weekly, stores, products, last).collect()
+    assert [tuple(sale) for sale in row.sales] == [(2000, 3.0, 0.0)]
