@@ -58,6 +58,12 @@ def data_end(rows: DataFrame, day: str = "sale_date") -> dt.date:
     return last + dt.timedelta(days=1)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _log1p_pos(c: str | Column) -> Column:
     return F.log1p(F.greatest(col(c).cast("double"), F.lit(0.0)))
 
@@ -326,40 +332,88 @@ def purchase_strength(rows: DataFrame, products: DataFrame) -> DataFrame:
         F.count_distinct("receipt_id").alias("receipts"))
 
 
+def _factors(batch: pa.RecordBatch) -> np.ndarray:
+    """One row of factors per member or product of a fitted ALS model."""
+    return batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def contenders(factors: DataFrame, n: int, strong: int = 2000) -> DataFrame:
+    """Products that can be among the best ``n`` of some member, by their factors.
+
+    Factors are never negative. So a product can be left out if ``n`` others reach it in every
+    factor: they score at least as high for every member. Each product is compared with the
+    ``strong`` products of the largest factors; more of them leave fewer contenders.
+    """
+    total = F.aggregate("features", F.lit(0.0), lambda x, y: x + y)
+    first = factors.orderBy(total.desc(), "id").limit(strong).toArrow().combine_chunks().to_batches()
+    ids, best = (first[0]["id"].to_numpy(), _factors(first[0])) if first else ([], np.empty((0, 0)))
+    sums = best.sum(1, dtype=float)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches, 500):
+            own, id_ = _factors(part), part["id"].to_numpy()[:, None]
+            own_sum = own.sum(1, dtype=float)[:, None]
+            # Of equal products, the one with the smaller id goes first.
+            ahead = (sums > own_sum) | ((sums == own_sum) & (ids < id_))
+            for f in range(own.shape[1]):
+                ahead &= best[:, f] >= own[:, f, None]
+            yield part.filter(pa.array(ahead.sum(1) < n))
+
+    return factors.mapInArrow(keep, factors.schema)
+
+
+def best_products(members: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """The ``n`` products with the largest product of factors for each member, best first."""
+    found = contenders(products, n).orderBy("id").toArrow().combine_chunks().to_batches()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, table = found[0]["id"].to_numpy(), _factors(found[0]).T
+        k = min(n, len(items))
+        for part in _slices(batches, 500):
+            scores = _factors(part) @ table
+            top = np.sort(np.argpartition(-scores, k - 1, axis=1)[:, :k], axis=1)
+            rating = np.take_along_axis(scores, top, 1)
+            order = np.argsort(-rating, axis=1, kind="stable")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part["id"].to_numpy(), k)),
+                 pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), len(part))),
+                 pa.array(items[np.take_along_axis(top, order, 1)].ravel()),
+                 pa.array(np.take_along_axis(rating, order, 1).ravel().astype(float))],
+                ["user", "rank", "item", "score"])
+
+    return members.mapInArrow(score, "user int, rank int, item int, score double")
+
+
 def recommendations_from(strength: DataFrame, n: int = 10, rank: int = 16,
                          iterations: int = 10) -> DataFrame:
     """Top ``n`` products per member by implicit-feedback ALS, with a bought-before flag.
 
-    ALS factorises the member x product matrix of purchase counts; scoring
-    all products for all members is done blockwise by Spark with a per-member
-    top-n, so no member-product pair list is materialised. ALS takes 32-bit ids,
-    so members and products are numbered for it.
+    ALS factorises the member x product matrix of purchase counts. Members are scored only
+    against products that can be among someone's best, which finds the same ones as scoring
+    all. ALS takes 32-bit ids, so members and products are numbered for it.
     """
     def numbered(key: str, name: str) -> DataFrame:
         return global_rank(strength.select(key).distinct(), [F.col(key).asc()]) \
             .select(key, F.col("_rank").cast("int").alias(name)).checkpoint()
 
-    users, items = numbered("member_id", "user"), numbered("product_id", "item")
-    data = strength.join(users, "member_id").join(items, "product_id") \
-        .select("user", "item", F.col("receipts").cast("float").alias("strength")).persist()
+    strength = strength.persist()
     try:
+        users, items = numbered("member_id", "user"), numbered("product_id", "item")
+        data = strength.join(users, "member_id").join(items, "product_id") \
+            .select("user", "item", F.col("receipts").cast("float").alias("strength"))
         als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True,
                   rank=rank, maxIter=iterations, regParam=0.05, alpha=10.0, seed=SEED,
                   nonnegative=True, coldStartStrategy="drop", checkpointInterval=5)
         model = als.fit(data)
-        recs = model.recommendForAllUsers(n).select(
-            "user", F.posexplode("recommendations").alias("pos", "rec")) \
-            .withColumn("item", F.col("rec.item")).join(users, "user").join(items, "item")
-        recs = recs.select("member_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                           "product_id",
-                           F.col("rec.rating").cast("double").alias("score"))
+        recs = best_products(model.userFactors, model.itemFactors, n) \
+            .join(users, "user").join(items, "item")
         seen = strength.select("member_id", "product_id", F.lit(True).alias("_seen"))
         out = recs.join(seen, ["member_id", "product_id"], "left").select(
             "member_id", "rank", "product_id", "score",
             F.coalesce("_seen", F.lit(False)).alias("bought_before"))
         return out.checkpoint()
     finally:
-        data.unpersist()
+        strength.unpersist()
 
 
 def product_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -529,12 +583,6 @@ def demand_forecast_from(weekly: DataFrame, stores: DataFrame, products: DataFra
         histories.unpersist()
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
-
-
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Learned forecast of units per store and product for each of the next four weeks."""
     checkpoint_dir(spark)

@@ -105,3 +105,26 @@ def test_weeks_without_sales_take_no_room_in_demand_histories(spark):
     products = spark.createDataFrame([(5, "toys")], "product_id long, category string")
     (row,) = models.selling_histories(weekly, stores, products, last).collect()
     assert [tuple(sale) for sale in row.sales] == [(2000, 3.0, 0.0)]
+
+
+def test_members_are_scored_only_against_products_that_can_win(spark):
+    # Factors made up for this test: many zeros, a few strong products and some equal ones.
+    random = np.random.default_rng(5)
+    items = random.exponential(size=(3000, 4)) ** 3 * (random.random((3000, 4)) < 0.5)
+    items[100:130] = items[100]
+    members = random.random((50, 4))
+    schema = "id int, features array<float>"
+    products, people = (spark.createDataFrame(list(enumerate(x.tolist())), schema) for x in (items, members))
+
+    assert models.contenders(products, 10).count() < 1000
+    found = models.best_products(people, products, 10).toPandas().sort_values(["user", "rank"])
+    assert not found.duplicated(["user", "item"]).any()
+    expected = -np.sort(-(members @ items.T), axis=1)[:, :10]
+    assert np.allclose(found.score.to_numpy().reshape(50, 10), expected, rtol=1e-5)
+
+
+def test_all_products_stay_when_there_are_fewer_than_asked_for(spark):
+    # Factors made up for this test.
+    factors = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(4)], "id int, features array<float>")
+    found = models.best_products(factors, factors, 10).toPandas()
+    assert found.groupby("user").item.nunique().tolist() == [4] * 4
