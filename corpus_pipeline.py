@@ -51,8 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut and pack the documents' token ids into sequences of 2048."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    """Cut and pack the documents' token ids into sequences of 2048.
+
+    Executors still hold memory from the stages before, so tasks remember fewer words than they could.
+    """
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, words=200_000)
 
 
 STAGES = [
